@@ -27,11 +27,24 @@ def drop_repeated_keys(df: DataFrame, key: str = KEY) -> DataFrame:
     One aggregation per key counts the rows and carries one of them along; a key counted once
     carries its only row.
     """
+    return unique_key_rows(key_groups(df, key), key)
+
+
+def key_groups(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Per key: ``__rows`` (how many rows carry it) and ``__row`` (one of them, as a struct)."""
     others = [c for c in df.columns if c != key]
-    agg = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("__rows"), F.any_value(F.struct(*others)).alias("__row")
-    )
-    return agg.where(F.col("__rows") == 1).select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), F.any_value(F.struct(*others)).alias("__row"))
+
+
+def unique_key_rows(groups: DataFrame, key: str = KEY) -> DataFrame:
+    """The rows of keys counted once, from :func:`key_groups` output."""
+    others = groups.schema["__row"].dataType.names
+    return groups.where(F.col("__rows") == 1).select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
+
+
+def repeated_rows(groups: DataFrame) -> int:
+    """Rows of keys counted more than once, from :func:`key_groups` output."""
+    return int(groups.agg(F.sum(F.when(F.col("__rows") > 1, F.col("__rows")).otherwise(F.lit(0)))).first()[0] or 0)
 
 
 def repeated_key_count(df: DataFrame, key: str = KEY) -> int:
@@ -45,9 +58,16 @@ def repeated_key_count(df: DataFrame, key: str = KEY) -> int:
     return int(row["removed"] or 0)
 
 
+def copy_groups(df: DataFrame, columns: list[str] = COPY_COLUMNS, key: str = KEY) -> DataFrame:
+    """One row per group of copies: the smallest key, the compared columns and ``__copies``."""
+    return df.groupBy(*columns).agg(F.min(key).alias(key), F.count(F.lit(1)).alias("__copies")).select(
+        key, *columns, "__copies"
+    )
+
+
 def distinct_rows(df: DataFrame, columns: list[str] = COPY_COLUMNS, key: str = KEY) -> DataFrame:
     """One row per group of copies (null equal to null): the smallest key and the compared columns."""
-    return df.groupBy(*columns).agg(F.min(key).alias(key)).select(key, *columns)
+    return copy_groups(df, columns, key).drop("__copies")
 
 
 def duplicate_report(df: DataFrame, columns: list[str] = COPY_COLUMNS) -> DataFrame:

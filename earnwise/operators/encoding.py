@@ -69,7 +69,7 @@ class Lookup:
 
     @classmethod
     def build(cls, table: DataFrame) -> "Lookup":
-        table = cut_lineage(table)
+        table = cut_lineage(table, "lookup")
         return cls(table, measure_lookups(table, "column_name", "value"))
 
     def for_column(self, column: str, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:

@@ -133,49 +133,86 @@ def column_stats(tables: dict[str, DataFrame], columns: list[str] = STATS_COLUMN
     return _union(parts)
 
 
+def _holds(index_col: str):
+    """True where bit ``index_col`` of the row's null-pattern mask is set."""
+    bits = F.array(*[F.lit(1 << b) for b in range(31)])
+    return F.col("mask").bitwiseAND(F.get(bits, F.col(index_col))) != F.lit(0)
+
+
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``variables``, nulls skipped pair by pair.
 
-    Each row is expanded to one ``(a, b, y, x)`` record per unordered pair (diagonal included) and
-    one grouped aggregation computes count, co-moment and both variances per pair; partial
-    aggregation keeps the shuffle at one row per pair per task. ``corr`` is null when fewer than
-    two rows have both values or either is constant on them.
+    Rows are grouped by which variables they hold (their null pattern). One aggregation per
+    pattern sums the centred values and their pairwise products; most rows share a few patterns, so
+    this leaves a small table. Each pair's moments are then the sums over the patterns holding
+    both variables, computed on that small table. Values are centred on each variable's mean first
+    (a separate one-row aggregate) so that the sums of products do not lose precision. ``corr`` is
+    null when fewer than two rows hold both values or either is constant on them.
     """
-    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i:]]
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("a"),
-                        F.lit(b).alias("b"),
-                        F.col(a).cast("double").alias("y"),
-                        F.col(b).cast("double").alias("x"),
-                    )
-                    for a, b in pairs
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
-    moments = long.groupBy("a", "b").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxx("y", "x").alias("sxx"),
+    k = len(variables)
+    xs = [F.col(v).cast("double") for v in variables]
+    centre = df.agg(*[F.avg(x).alias(f"c{i}") for i, x in enumerate(xs)]).first()
+    d = [x - F.lit(centre[f"c{i}"] if centre[f"c{i}"] is not None else 0.0) for i, x in enumerate(xs)]
+    mask = sum((F.when(x.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, x in enumerate(xs)), F.lit(0))
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    per_pattern = (
+        df.select(mask.alias("mask"), *[d[i].alias(f"d{i}") for i in range(k)])
+        .groupBy("mask")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(f"d{i}").alias(f"s{i}") for i in range(k)],
+            *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"q{i}_{j}") for i, j in pairs],
+        )
     )
-    ok = (F.col("n") >= F.lit(2)) & (F.col("syy") > F.lit(0)) & (F.col("sxx") > F.lit(0))
+    # One record per (pattern, pair): posexplode over the pair sums keeps the expressions small.
+    records = per_pattern.select(
+        "mask",
+        "n",
+        F.array(*[F.col(f"s{i}") for i in range(k)]).alias("s"),
+        F.array(*[F.col(f"q{i}_{i}") for i in range(k)]).alias("qd"),
+        F.posexplode(F.array(*[F.col(f"q{i}_{j}") for i, j in pairs])).alias("p", "qij"),
+    ).select(
+        "mask",
+        "n",
+        "s",
+        "qd",
+        "qij",
+        F.get(F.array(*[F.lit(i) for i, _ in pairs]), F.col("p")).alias("i"),
+        F.get(F.array(*[F.lit(j) for _, j in pairs]), F.col("p")).alias("j"),
+    )
+    sums = (
+        records.where(_holds("i") & _holds("j"))
+        .groupBy("i", "j")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(F.get("s", F.col("i"))).alias("si"),
+            F.sum(F.get("s", F.col("j"))).alias("sj"),
+            F.sum(F.get("qd", F.col("i"))).alias("qii"),
+            F.sum(F.get("qd", F.col("j"))).alias("qjj"),
+            F.sum("qij").alias("qij"),
+        )
+    )
+    n = F.col("n").cast("double")
+    sxx = F.col("qii") - F.col("si") * F.col("si") / n
+    syy = F.col("qjj") - F.col("sj") * F.col("sj") / n
+    sxy = F.col("qij") - F.col("si") * F.col("sj") / n
+    tol = F.lit(1e-12)
+    ok = (F.col("n") >= F.lit(2)) & (sxx > tol * F.col("qii")) & (syy > tol * F.col("qjj"))
     corr = F.when(
         ok,
-        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("syy") * F.col("sxx"))))
+        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
         ),
     )
-    both = F.array(
-        F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
-        F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b")),
+    names = F.array(*[F.lit(v) for v in variables])
+    both = F.array_distinct(
+        F.array(
+            F.struct(F.get(names, F.col("i")).alias("col_a"), F.get(names, F.col("j")).alias("col_b")),
+            F.struct(F.get(names, F.col("j")).alias("col_a"), F.get(names, F.col("i")).alias("col_b")),
+        )
     )
     return (
-        moments.select(F.array_distinct(both).alias("ab"), corr.alias("corr"), F.col("n").alias("n_pairs"))
+        sums.select(both.alias("ab"), corr.alias("corr"), F.col("n").cast("long").alias("n_pairs"))
         .select(F.explode("ab").alias("ab"), "corr", "n_pairs")
         .select("ab.col_a", "ab.col_b", "corr", "n_pairs")
     )

@@ -20,6 +20,7 @@ from earnwise.operators import dedupe, encoding, fills
 from earnwise.operators.stats import mode_values
 from earnwise.operators.scaling import apply_standard, population_moments
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, MISSING, ORIGIN, SOURCE_COLUMNS
+from earnwise.session import cut_lineage
 from earnwise.sources.survey import read_pair, tag
 
 LOG_TARGET_NUMERIC = ["year_of_record", "crime_level", "age", "city_size", "wears_glasses", "height_cm", "extra_income"]
@@ -73,8 +74,11 @@ def clean_log_target_rows(df: DataFrame) -> DataFrame:
 
 def clean_log_target(train: DataFrame, score: DataFrame) -> Cleaned:
     """Both tables cleaned by the log_target preset; the report counts rows of repeated keys."""
-    removed = dedupe.repeated_key_count(train)
-    kept = dedupe.drop_repeated_keys(train)
+    # The per-key groups feed the count of removed rows and the kept rows, which in turn feed the
+    # lookups, the moments and the final rows: materialise them once.
+    groups = cut_lineage(dedupe.key_groups(train), "key-groups")
+    removed = dedupe.repeated_rows(groups)
+    kept = dedupe.unique_key_rows(groups)
     both = tag(kept.select(*SOURCE_COLUMNS), "train").unionByName(tag(score.select(*SOURCE_COLUMNS), "score"))
     return Cleaned(clean_log_target_rows(both).select(ORIGIN, *SOURCE_COLUMNS), {"repeated_key_rows_removed": removed})
 
@@ -130,8 +134,11 @@ def clean_holdout(train: DataFrame, score: DataFrame) -> Cleaned:
     country the score mode. The amount loses its last three characters and is read as a number;
     values that cannot be read become null and are listed in ``rejects``.
     """
-    before_after = dedupe.duplicate_report(train).first()
-    kept = dedupe.distinct_rows(train)
+    # The kept rows feed the report, the modes, the lookups and the final rows: materialise them once.
+    groups = cut_lineage(dedupe.copy_groups(train), "copy-groups")
+    counts = groups.agg(F.sum("__copies").alias("before"), F.count(F.lit(1)).alias("after")).first()
+    rows_before, rows_after = int(counts["before"] or 0), int(counts["after"])
+    kept = groups.drop("__copies")
     t_modes = mode_values(kept, ["year_of_record", "degree", "satisfaction"])
     s_modes = mode_values(score, ["year_of_record", "degree", "country"])
 
@@ -162,11 +169,7 @@ def clean_holdout(train: DataFrame, score: DataFrame) -> Cleaned:
         .groupBy(ORIGIN, F.col("extra_income_raw").alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    report = {
-        "rows_before": int(before_after["rows_before"]),
-        "duplicates": int(before_after["duplicates"]),
-        "rows_after": int(before_after["rows_after"]),
-    }
+    report = {"rows_before": rows_before, "duplicates": rows_before - rows_after, "rows_after": rows_after}
     return Cleaned(both.select(ORIGIN, *HOLDOUT_COLUMNS), report, rejects)
 
 

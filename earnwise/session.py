@@ -32,10 +32,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/earnwise-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, purpose: str = "table"):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and return it read back.
+
+    One job computes and writes the rows (an RDD checkpoint would compute them twice); later
+    actions read the compact columnar copy, and a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_session(
@@ -71,3 +77,17 @@ def build_session(
     if checkpoint_dir and not sc.getConf().get(CHECKPOINT_CONF, None) and not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def spread(df, *keys: str):
+    """Give ``df`` at least the cluster's default parallelism in partitions.
+
+    A large table already scans as many partitions and is returned unchanged. A small table stored
+    as one or two large blocks would otherwise run every per-row step in one or two tasks; it is
+    hash-partitioned on ``keys`` (so a later grouping on them reuses the partitioning) or spread
+    round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -2,7 +2,8 @@
 
 from earnwise.operators import encoding
 from earnwise.plans import baseline, batch, presets
-from earnwise.sources.survey import read_train
+from earnwise.schema import SURVEY_SCHEMA, TRAIN_TABLE
+from earnwise.sources.survey import read_train, table_path
 
 
 def _plan(df):
@@ -29,6 +30,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
 
 
 def test_group_mean_is_one_aggregation(spark, small):
-    plan = _plan(encoding.group_mean(read_train(spark, small)))
+    stored = spark.read.schema(SURVEY_SCHEMA).parquet(table_path(small, TRAIN_TABLE))
+    plan = _plan(encoding.group_mean(stored))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Window" not in plan
