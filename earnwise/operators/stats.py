@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, SCORE_TABLE, TRAIN_TABLE
+from earnwise.session import cut_lineage
 
 MODE_COLUMNS = [
     "year_of_record",
@@ -255,26 +256,54 @@ EXACT_DISTINCT_BELOW = 1000
 def approx_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Approximate distinct non-null values per column, exact for low-cardinality columns.
 
-    A HyperLogLog++ sketch per column gives the estimate in one pass. Columns whose estimate is
-    small are then counted exactly in a second pass; that pass is cheap because partial
-    aggregation leaves only a few distinct values per task.
+    The table is unpivoted to ``(column_name, value)`` text and one HyperLogLog++ sketch is kept per
+    column name, so a task holds one sketch per column rather than one aggregate with a sketch for
+    every column. Columns whose estimate is small are then counted exactly; that pass is cheap
+    because partial aggregation leaves only a few distinct values per task.
     """
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        est = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(c) for c in cols]).first()
-        small = [c for c in cols if est[c] <= EXACT_DISTINCT_BELOW]
-        exact = {}
-        if small:
-            row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
-            exact = {c: row[c] for c in small}
-        values = [(name, c, int(exact.get(c, est[c])), int(est["__rows"])) for c in cols]
+        # A constant pseudo-column counts the rows in the same pass as the sketches.
+        est = cut_lineage(
+            _text_values(df.withColumn("__rows", F.lit("")), cols + ["__rows"])
+            .groupBy("column_name")
+            .agg(F.approx_count_distinct("value", DISTINCT_RSD).alias("est"), F.count(F.lit(1)).alias("n")),
+            "distinct",
+        )
+        found = est.collect()
+        rows = next((r["n"] for r in found if r["column_name"] == "__rows"), 0)
+        small = [r["column_name"] for r in found if r["column_name"] != "__rows" and r["est"] <= EXACT_DISTINCT_BELOW]
+        exact = (
+            _text_values(df.select(*small), small).groupBy("column_name").agg(F.count_distinct("value").alias("exact"))
+            if small
+            else None
+        )
+        out = _names(df, cols).join(est.drop("n"), "column_name", "left")
+        if exact is not None:
+            out = out.join(exact, "column_name", "left")
+        else:
+            out = out.withColumn("exact", F.lit(None).cast("long"))
         parts.append(
-            df.sparkSession.createDataFrame(values, "table_name string, column_name string, approx_distinct bigint, rows bigint")
+            out.select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                F.coalesce("exact", "est", F.lit(0)).cast("long").alias("approx_distinct"),
+                F.lit(rows).cast("long").alias("rows"),
+            )
         )
     return _union(parts)
 
 
+def _text_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Non-null ``(column_name, value)`` pairs of the given columns, values as text."""
+    return (
+        df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+        .unpivot(ids=[], values=cols, variableColumnName="column_name", valueColumnName="value")
+        .where(F.col("value").isNotNull())
+    )
+
+
 QUANTILE_COLUMNS = ["income", "year_of_record", "crime_level", "age", "city_size", "height_cm"]
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
