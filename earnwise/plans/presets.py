@@ -9,6 +9,7 @@ feature tables, so both are kept as presets of the same operators.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from earnwise.operators import dedupe, encoding, fills
 from earnwise.operators.stats import mode_values
 from earnwise.operators.scaling import apply_standard, population_moments
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, MISSING, ORIGIN, SOURCE_COLUMNS
-from earnwise.session import cut_lineage
+from earnwise.operators.joins import measure_lookups
+from earnwise.session import cut_lineage, scratch_folder
 from earnwise.sources.survey import read_pair, tag
 
 LOG_TARGET_NUMERIC = ["year_of_record", "crime_level", "age", "city_size", "wears_glasses", "height_cm", "extra_income"]
@@ -30,6 +32,8 @@ HOLDOUT_NUMERIC = ["year_of_record", "crime_level", "age", "city_size", "height_
 HOLDOUT_FEATURES = ENCODED_COLUMNS + HOLDOUT_NUMERIC
 HOLDOUT_COLUMNS = [c for c in SOURCE_COLUMNS if c != "wears_glasses"]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Cleaned:
@@ -91,6 +95,22 @@ class LogTargetStats:
     global_mean: float
     moments: dict
 
+    def save(self, folder: str) -> None:
+        """Write the lookups and, one row per feature, the train mean and deviation."""
+        spark = self.lookup.table.sparkSession
+        self.lookup.table.write.mode("overwrite").parquet(f"{folder}/lookups")
+        rows = [(c, m, s, self.global_mean) for c, (m, s) in self.moments.items()]
+        spark.createDataFrame(rows, "feature string, mean double, deviation double, global_mean double").write.mode(
+            "overwrite"
+        ).parquet(f"{folder}/moments")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LogTargetStats":
+        lookup = encoding.Lookup(spark.read.parquet(f"{folder}/lookups"), {})
+        lookup.sizes = measure_lookups(lookup.table, "column_name", "value")
+        rows = spark.read.parquet(f"{folder}/moments").collect()
+        return cls(lookup, rows[0]["global_mean"], {r["feature"]: (r["mean"], r["deviation"]) for r in rows})
+
 
 def fit_log_target_features(clean_train: DataFrame) -> LogTargetStats:
     """Eight mean-income lookups (over all clean train rows) and the scaler's moments."""
@@ -196,21 +216,34 @@ def feature_table_holdout(cleaned: DataFrame, lookup: encoding.Lookup | None = N
 
 
 def clean_log_target_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Script-preset clean rows of both tables."""
+    """Script-preset clean rows of both tables; the rows removed as repeated keys are logged."""
     train, score = read_pair(spark, folder)
-    return clean_log_target(train, score).rows
+    cleaned = clean_log_target(train, score)
+    log.info("log_target: %s", cleaned.report)
+    return cleaned.rows
 
 
-def feature_table_log_target_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Script feature table: encoded, standardised features and the log label."""
+def feature_table_log_target_job(spark: SparkSession, folder: str, stats_folder: str | None = None) -> DataFrame:
+    """Script feature table: encoded, standardised features and the log label.
+
+    The train lookups, means and deviations are saved to ``stats_folder`` for later scoring.
+    """
     train, score = read_pair(spark, folder)
-    return feature_table_log_target(clean_log_target(train, score).rows)
+    cleaned = clean_log_target(train, score)
+    log.info("log_target: %s", cleaned.report)
+    stats = fit_log_target_features(cleaned.rows.where(F.col(ORIGIN) == "train"))
+    stats.save(stats_folder or scratch_folder(spark, "log-target-stats"))
+    return feature_table_log_target(cleaned.rows, stats)
 
 
 def clean_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Notebook-preset clean rows of both tables."""
+    """Notebook-preset clean rows of both tables; repeat counts and unreadable amounts are logged."""
     train, score = read_pair(spark, folder)
-    return clean_holdout(train, score).rows
+    cleaned = clean_holdout(train, score)
+    log.info("holdout: %s", cleaned.report)
+    for r in cleaned.rejects.orderBy(F.desc("n"), "value").take(20):
+        log.info("holdout: unreadable extra_income %r in %d %s rows", r["value"], r["n"], r[ORIGIN])
+    return cleaned.rows
 
 
 def feature_table_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,3 +353,40 @@ SELECT c.origin, c.instance, {', '.join(f'e_{x}.m AS {x}' for x in ENCODED_COLUM
 FROM c
 {chr(10).join(f"LEFT JOIN lk e_{x} ON e_{x}.column_name = '{x}' AND CAST(c.{x} AS VARCHAR) = e_{x}.value" for x in ENCODED_COLUMNS)}
 """
+
+
+def _feature_table_log_target_sql() -> str:
+    cats = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in ENCODED_COLUMNS)
+    joins = "\n".join(
+        f"LEFT JOIN lk e_{c} ON e_{c}.column_name = '{c}' AND CAST(c.{c} AS VARCHAR) IS NOT DISTINCT FROM e_{c}.value"
+        for c in ENCODED_COLUMNS
+    )
+    enc = ", ".join(f"coalesce(e_{c}.m, g.m) AS {c}" for c in ENCODED_COLUMNS)
+    nums = ", ".join(f"CAST(c.{c} AS DOUBLE) AS {c}" for c in LOG_TARGET_NUMERIC)
+    moments = ", ".join(f"avg({c}) AS {c}_m, stddev_pop({c}) AS {c}_s" for c in LOG_TARGET_FEATURES)
+    scaled = ", ".join(
+        f"({c} - st.{c}_m) / (CASE WHEN st.{c}_s IS NULL OR st.{c}_s = 0 THEN 1.0 ELSE st.{c}_s END) AS {c}"
+        for c in LOG_TARGET_FEATURES
+    )
+    return f"""
+WITH c AS ({CLEAN_LOG_TARGET_SQL}),
+lk AS (
+  SELECT column_name, value, avg(income) AS m FROM
+  (SELECT income, {cats} FROM c WHERE origin = 'train')
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(ENCODED_COLUMNS)}))
+  GROUP BY column_name, value
+),
+g AS (SELECT avg(income) AS m FROM c WHERE origin = 'train'),
+e AS (
+  SELECT c.origin, c.instance, {enc}, {nums}, c.income
+  FROM c CROSS JOIN g
+  {joins}
+),
+st AS (SELECT {moments} FROM e WHERE origin = 'train')
+SELECT origin, instance, {scaled},
+       CASE WHEN origin = 'train' AND income > 0 THEN ln(income) END AS log_income
+FROM e CROSS JOIN st
+"""
+
+
+FEATURE_TABLE_LOG_TARGET_SQL = _feature_table_log_target_sql()

@@ -251,3 +251,16 @@ def test_log_label_and_exponent_round_trip(spark):
     got = [r.v for r in df.select(parsing.positive_log("income").alias("v")).collect()]
     assert got[1:4] == [None, None, None]
     assert math.isclose(math.exp(got[0]), 100.0, rel_tol=1e-12) and math.isclose(math.exp(got[4]), 123456.78, rel_tol=1e-12)
+
+
+def test_log_target_stats_round_trip(spark, small, tmp_path):
+    from earnwise.sources.survey import read_pair
+
+    train, score = read_pair(spark, small)
+    cleaned = presets.clean_log_target(train, score).rows
+    stats_ = presets.fit_log_target_features(cleaned.where(F.col(ORIGIN) == "train"))
+    stats_.save(str(tmp_path / "stats"))
+    back = presets.LogTargetStats.load(spark, str(tmp_path / "stats"))
+    a = presets.feature_table_log_target(cleaned, stats_).toPandas().sort_values(["origin", "instance"])
+    b = presets.feature_table_log_target(cleaned, back).toPandas().sort_values(["origin", "instance"])
+    assert a.reset_index(drop=True).equals(b.reset_index(drop=True))
