@@ -32,7 +32,7 @@ from earnwise.plans.presets import (
     holdout_lookup,
 )
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, ORIGIN
-from earnwise.session import scratch_folder
+from earnwise.session import scratch_folder, training_partitions
 from earnwise.sources import csv_sink
 from earnwise.sources.survey import read_grid, read_pair
 
@@ -70,8 +70,9 @@ def gbt(settings: TreeSettings, label: str = LABEL) -> GBTRegressor:
     )
 
 
-def _partitions(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _partitions(df: DataFrame, rows: int | None = None) -> int:
+    """Partitions for cached model input of ``rows`` rows (counted when not given)."""
+    return training_partitions(df.sparkSession, df.count() if rows is None else rows)
 
 
 @dataclass
@@ -101,12 +102,14 @@ def split_labelled(features: DataFrame, seed: int = SPLIT_SEED, fraction: float
 
 def make_parts(split: DataFrame, feature_cols: list[str] = HOLDOUT_FEATURES, extra: list[str] = ()) -> Parts:
     """Fill missing features below the fit-part minimum, assemble and cache both parts."""
-    spark = split.sparkSession
     fit_rows = split.where(F.col("part") == "fit")
-    below = fills.below_min_values(fit_rows, feature_cols)
+    stats = fit_rows.agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.min(F.col(c).cast("double")).alias(c) for c in feature_cols]
+    ).first()
+    below = {c: (None if stats[c] is None else float(stats[c]) - 1.0) for c in feature_cols}
     parts = Parts(None, None, below, feature_cols)
     cols = [KEY, LABEL, "features", *extra]
-    n = _partitions(spark)
+    n = training_partitions(split.sparkSession, int(stats["__rows"]))
     fit = parts.assemble(fit_rows).select(*cols).repartition(n, KEY).persist()
     valid = parts.assemble(split.where(F.col("part") == "validation")).select(*cols).repartition(n, KEY).persist()
     parts.fit, parts.validation = fit, valid
@@ -248,12 +251,12 @@ def early_stopping(parts: Parts, settings: TreeSettings, patience: int) -> DataF
 
 def fold_maes(rows: DataFrame, settings: TreeSettings, folds: int = 3, seed: str = "folds-42") -> list[tuple[int, int, int, float]]:
     """(fold, n_fit, n_eval, mae) for each fold; folds are assigned by a hash of instance."""
-    spark = rows.sparkSession
     with_fold = assign_folds(rows, folds, seed).persist()
     out = []
     try:
         for k in range(1, folds + 1):
-            train = with_fold.where(F.col("fold") != k).repartition(_partitions(spark), KEY).persist()
+            train = with_fold.where(F.col("fold") != k)
+            train = train.repartition(_partitions(train), KEY).persist()
             test = with_fold.where(F.col("fold") == k)
             model = gbt(settings).fit(train)
             err = regression_errors(model.transform(test), LABEL, "prediction").first()
@@ -292,7 +295,8 @@ def depth_grid_search(
     """
     spark = parts.fit.sparkSession
     inner = parts.fit.withColumn("__u", unit_hash(KEY, inner_seed))
-    inner_fit = inner.where(F.col("__u") >= F.lit(inner_fraction)).drop("__u").repartition(_partitions(spark), KEY).persist()
+    inner_fit = inner.where(F.col("__u") >= F.lit(inner_fraction)).drop("__u")
+    inner_fit = inner_fit.repartition(_partitions(inner_fit), KEY).persist()
     inner_val = inner.where(F.col("__u") < F.lit(inner_fraction)).drop("__u").persist()
     results = []
     try:

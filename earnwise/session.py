@@ -91,3 +91,18 @@ def spread(df, *keys: str):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+# Bytes aimed at per partition of cached training data, and a per-row estimate for assembled rows.
+TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
+TRAINING_ROW_BYTES = 256
+
+
+def training_partitions(spark, rows: int) -> int:
+    """Partitions for cached model input: one task per core, more when partitions would pass ~128 MB.
+
+    Tree learners run a few jobs per tree level, so extra small partitions cost scheduling time
+    on every level; partitions too large would not fit in executor memory.
+    """
+    by_size = -(-rows * TRAINING_ROW_BYTES // TRAINING_PARTITION_BYTES)
+    return max(spark.sparkContext.defaultParallelism, int(by_size))
