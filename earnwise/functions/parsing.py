@@ -56,7 +56,7 @@ def drop_suffix_text(c: str | Column, n: int = 3) -> Column:
 
 
 def suffix_cut_number(c: str | Column, n: int = 3) -> Column:
-    """Notebook-style parse: drop the last ``n`` characters and read a number, null when unreadable."""
+    """Suffix-cut parse: drop the last ``n`` characters and read a number, null when unreadable."""
     return lenient_number(drop_suffix_text(c, n))
 
 

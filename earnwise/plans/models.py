@@ -45,8 +45,8 @@ CURVE_PERIOD = 75
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosted-tree settings. The original analysis asked for 3000 rounds at depth 10; the defaults
-    here are small so a run takes seconds, and every job takes them as parameters."""
+    """Boosted-tree settings. The full setting is 3000 rounds at depth 10; the defaults here are
+    small so a run takes seconds, and every job takes them as parameters."""
 
     rounds: int = 20
     depth: int = 5

@@ -1,8 +1,8 @@
 """The two cleaning presets and their feature tables.
 
-``log_target`` cleans the way the production scoring job does: repeated train keys dropped,
+``log_target`` cleans for the scoring job: repeated train keys dropped,
 numbers parsed leniently, every null filled with 0 or a marker, junk tokens collapsed, and a log
-label. ``holdout`` cleans the way the exploratory analysis does: exact repeats dropped, modes and
+label. ``holdout`` cleans for validated model fitting: exact repeats dropped, modes and
 markers filled, the amount parsed by cutting its suffix, and a raw label. They give different
 feature tables, so both are kept as presets of the same operators.
 """
@@ -216,7 +216,7 @@ def feature_table_holdout(cleaned: DataFrame, lookup: encoding.Lookup | None = N
 
 
 def clean_log_target_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Script-preset clean rows of both tables; the rows removed as repeated keys are logged."""
+    """log_target-preset clean rows of both tables; the rows removed as repeated keys are logged."""
     train, score = read_pair(spark, folder)
     cleaned = clean_log_target(train, score)
     log.info("log_target: %s", cleaned.report)
@@ -224,7 +224,7 @@ def clean_log_target_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table_log_target_job(spark: SparkSession, folder: str, stats_folder: str | None = None) -> DataFrame:
-    """Script feature table: encoded, standardised features and the log label.
+    """log_target feature table: encoded, standardised features and the log label.
 
     The train lookups, means and deviations are saved to ``stats_folder`` for later scoring.
     """
@@ -237,7 +237,7 @@ def feature_table_log_target_job(spark: SparkSession, folder: str, stats_folder:
 
 
 def clean_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Notebook-preset clean rows of both tables; repeat counts and unreadable amounts are logged."""
+    """holdout-preset clean rows of both tables; repeat counts and unreadable amounts are logged."""
     train, score = read_pair(spark, folder)
     cleaned = clean_holdout(train, score)
     log.info("holdout: %s", cleaned.report)
@@ -247,7 +247,7 @@ def clean_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Notebook feature table: encoded, unscaled features and the raw label."""
+    """holdout feature table: encoded, unscaled features and the raw label."""
     train, score = read_pair(spark, folder)
     return feature_table_holdout(clean_holdout(train, score).rows)
 

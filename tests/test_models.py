@@ -6,20 +6,20 @@ import os
 from pyspark.sql import functions as F
 
 from earnwise.plans import models, scoring
-from earnwise.plans.stages import load_script_unit
+from earnwise.plans.stages import load_unit
 from earnwise.sources.survey import read_pair
 
 SMALL = models.TreeSettings(rounds=8, depth=4)
 
 
-def test_script_unit_predicts_once_per_key_and_reloads(spark, small, tmp_path):
+def test_log_target_unit_predicts_once_per_key_and_reloads(spark, small, tmp_path):
     train, score = read_pair(spark, small)
     unit, removed = scoring.fit_log_target_unit(train, rounds=5, depth=4)
     assert removed > 0
     before = scoring.score_with_unit(unit, score)
     path = os.path.join(str(tmp_path), "unit")
     unit.write().overwrite().save(path)
-    after = scoring.score_with_unit(load_script_unit(path), score)
+    after = scoring.score_with_unit(load_unit(path), score)
     a = {r.instance: r.prediction for r in before.collect()}
     b = {r.instance: r.prediction for r in after.collect()}
     assert len(a) == score.count() == len(b)
