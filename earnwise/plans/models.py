@@ -34,6 +34,7 @@ from earnwise.plans.presets import (
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, ORIGIN
 from earnwise.session import scratch_folder, training_partitions
 from earnwise.sources import csv_sink
+from earnwise.sources.csv_files import read_survey_csv
 from earnwise.sources.survey import read_grid, read_pair
 
 log = logging.getLogger(__name__)
@@ -410,6 +411,25 @@ def holdout_job(
     """Clean, encode, split, fit with early stopping, predict every score row and write the answer
     file keyed by source instance. Returns the file read back as ``(instance, income)``."""
     train, score = read_pair(spark, folder)
+    output = output or scratch_folder(spark, "holdout-answers")
+    return holdout_answers(train, score, output, settings, patience, single_file)
+
+
+def holdout_csv_job(
+    spark: SparkSession, train_csv: str, score_csv: str, output: str,
+    settings: TreeSettings = TreeSettings(rounds=40), patience: int = 10, single_file: bool = False,
+) -> DataFrame:
+    """The holdout job from survey CSV files to the answer CSV."""
+    train, score = read_survey_csv(spark, train_csv), read_survey_csv(spark, score_csv)
+    return holdout_answers(train.rows, score.rows, output, settings, patience, single_file)
+
+
+def holdout_answers(
+    train: DataFrame, score: DataFrame, output: str, settings: TreeSettings = TreeSettings(rounds=40),
+    patience: int = 10, single_file: bool = False,
+) -> DataFrame:
+    """The holdout job on two frames; the answer file goes to ``output`` and is read back."""
+    spark = train.sparkSession
     cleaned = clean_holdout(train, score)
     log.info("holdout: train rows %s", cleaned.report)
     if cleaned.rejects is not None:
@@ -427,7 +447,6 @@ def holdout_job(
     for i in range(0, len(mae), CURVE_PERIOD):
         log.info("holdout validation round %d: MAE %.2f RMSE %.2f", i, mae[i], math.sqrt(mse[i]))
     scored = es.model.transform(parts.assemble(feats.where(F.col(ORIGIN) == "score"))).select(KEY, "prediction")
-    output = output or scratch_folder(spark, "holdout-answers")
     csv_sink.write_answers(scored, KEY, "prediction", output, single_file)
     parts.release()
     return csv_sink.read_answers(spark, output, "instance", "income")

@@ -76,20 +76,22 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_missing(f: Column) -> Column:
+def is_missing(f: Column) -> Column:
     return f.isin(MISSING_TOKENS)
 
 
-def _field_ok(f: Column, column: str) -> Column:
+def field_ok(f: Column, column: str) -> Column:
+    """True when a text field is a missing token or a number of its column's kind."""
     if column in WHOLE_FIELDS:
-        return _is_missing(f) | (f.rlike(WHOLE_PATTERN) & f.try_cast("bigint").isNotNull())
+        return is_missing(f) | (f.rlike(WHOLE_PATTERN) & f.try_cast("bigint").isNotNull())
     if column in DECIMAL_FIELDS:
-        return _is_missing(f) | (f.rlike(NUMBER_PATTERN) & f.try_cast("double").isNotNull())
+        return is_missing(f) | (f.rlike(NUMBER_PATTERN) & f.try_cast("double").isNotNull())
     return F.lit(True)
 
 
-def _typed(f: Column, column: str) -> Column:
-    value = F.when(~_is_missing(f), f)
+def typed_field(f: Column, column: str) -> Column:
+    """A text field as its column's type; missing tokens become null."""
+    value = F.when(~is_missing(f), f)
     return value.try_cast(_TYPES[column]).alias(column) if column in WHOLE_FIELDS + DECIMAL_FIELDS else value.alias(column)
 
 
@@ -124,7 +126,7 @@ def ingest_lines(lines: DataFrame, broadcast_rows: int = FILE_TABLE_BROADCAST_RO
     field_at = {c: F.col("__fields")[i] for i, c in enumerate(SOURCE_COLUMNS)}
     numbers_ok = F.lit(True)
     for c in WHOLE_FIELDS + DECIMAL_FIELDS:
-        numbers_ok = numbers_ok & _field_ok(field_at[c], c)
+        numbers_ok = numbers_ok & field_ok(field_at[c], c)
     staged = joined.withColumn("__fields", fields).withColumn(
         "reason",
         F.when(~F.coalesce(F.col("valid"), F.lit(False)), F.lit("bad_header"))
@@ -135,7 +137,7 @@ def ingest_lines(lines: DataFrame, broadcast_rows: int = FILE_TABLE_BROADCAST_RO
     )
     data = staged.where(~((F.col("line_no") == 1) & F.coalesce(F.col("valid"), F.lit(False))))
     accepted = data.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "kind", *[_typed(field_at[c], c) for c in SOURCE_COLUMNS]
+        "file_name", "line_no", "kind", *[typed_field(field_at[c], c) for c in SOURCE_COLUMNS]
     )
     rejected = data.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     return Ingested(accepted, rejected, headers)

@@ -75,3 +75,20 @@ def test_ingest_reasons_and_typing(spark):
     assert rows[4].income == 100.0 and rows[4].housing == "0"
     total = result.accepted.count() + result.rejected.count() + 1
     assert total == lines.count()
+
+
+def test_csv_files_match_line_ingest(spark, tmp_path):
+    from earnwise.sources.csv_files import read_survey_csv
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    body = [GOOD, QUOTED_BLANK, CR.rstrip("\r"), LETTER, GOOD]
+    (folder / "h_train.csv").write_text("\n".join([HEADER, *body]) + "\n", encoding="utf-8")
+    got = read_survey_csv(spark, str(folder))
+    lines = _lines(spark, {"h_train.csv": [HEADER, *body]})
+    want = ingest_lines(lines)
+    cols = [c for c in want.accepted.columns if c not in ("line_no",)]
+    a = sorted(tuple(r) for r in got.rows.select(*cols).collect())
+    b = sorted(tuple(r) for r in want.accepted.select(*cols).collect())
+    assert a == b
+    assert [r.reason for r in got.rejected.collect()] == ["bad_number"]

@@ -89,3 +89,22 @@ def test_train_income_drives_encoding_not_score_income(spark, small):
     a = encoding.target_encode_apply(train, score).toPandas()
     b = encoding.target_encode_apply(train, noisy).toPandas()
     assert same_rows(a, b) is None
+
+
+def test_jobs_run_from_csv_to_csv(spark, small, tmp_path):
+    from earnwise.sources import csv_sink
+
+    train, score = read_pair(spark, small)
+    csv_sink.write_source_rows(train, str(tmp_path / "train"))
+    csv_sink.write_source_rows(score, str(tmp_path / "score"))
+    from_csv = scoring.log_target_csv_job(
+        spark, str(tmp_path / "train"), str(tmp_path / "score"), str(tmp_path / "answers"), rounds=3, depth=3
+    ).toPandas()
+    from_tables = scoring.log_target_job(spark, small, rounds=3, depth=3).toPandas()
+    assert same_rows(from_csv, from_tables, rel=1e-6) is None
+    holdout = models.holdout_csv_job(
+        spark, str(tmp_path / "train"), str(tmp_path / "score"), str(tmp_path / "holdout"),
+        models.TreeSettings(rounds=4, depth=3), patience=2,
+    ).toPandas()
+    assert sorted(holdout["instance"]) == sorted(r.instance for r in score.select("instance").collect())
+    assert holdout["income"].map(math.isfinite).all()
