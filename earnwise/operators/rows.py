@@ -49,34 +49,51 @@ def number_rows(df: DataFrame, key: str = KEY, out: str = "row_id", rows_per_buc
 
     A single ordered window would number the whole table in one task. Instead the key range is cut
     at approximate quantiles into buckets of about ``rows_per_bucket`` rows; each bucket is numbered
-    on its own and shifted by the number of rows in the buckets before it. The offsets table has
-    one row per bucket and is broadcast. Keys are compared as doubles when bucketing, which is exact
-    below 2**53.
+    on its own and shifted by the number of rows in the buckets before it. A key that fills more
+    than one bucket shows up as a repeated cut point; it gets a bucket of its own, split into
+    sub-buckets by a hash of the whole row, so no task numbers more than about one bucket of rows
+    (rows with equal keys may take any order among themselves). The offsets table has one row per
+    (sub-)bucket, at most a few times ``MAX_BUCKETS``, and is broadcast. Keys are compared as
+    doubles when bucketing, which is exact below 2**53.
     """
     n = df.count()
     k = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
     keyd = F.col(key).cast("double")
     if k > 1:
         bounds = df.agg(F.percentile_approx(keyd, [i / k for i in range(1, k)], 10 * k).alias("b")).first()["b"]
-        splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
-        with_bucket = Bucketizer(splits=splits, inputCol="__keyd", outputCol="__bucket").transform(
+        bounds = [float(b) for b in bounds if b is not None]
+        repeats = {b: bounds.count(b) for b in set(bounds)}
+        heavy = {b: m + 1 for b, m in repeats.items() if m > 1}
+        cuts = set(bounds)
+        for h in heavy:
+            cuts.update((h, math.nextafter(h, math.inf)))
+        splits = [-math.inf] + sorted(cuts) + [math.inf]
+        with_bucket = Bucketizer(splits=splits, inputCol="__keyd", outputCol="__bucket", handleInvalid="keep").transform(
             df.withColumn("__keyd", keyd)
-        ).drop("__keyd")
+        )
+        sub = F.lit(0)
+        for h, parts in heavy.items():
+            sub = F.when(F.col("__keyd") == F.lit(h), F.pmod(F.xxhash64(*df.columns), F.lit(parts))).otherwise(sub)
+        with_bucket = with_bucket.withColumn("__sub", sub.cast("long")).drop("__keyd")
     else:
-        with_bucket = df.withColumn("__bucket", F.lit(0.0))
-    counts = with_bucket.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per bucket: the running total before it, computed over this small table.
+        with_bucket = df.withColumn("__bucket", F.lit(0.0)).withColumn("__sub", F.lit(0).cast("long"))
+    counts = with_bucket.groupBy("__bucket", "__sub").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per (sub-)bucket: the running total before it, computed over this small table.
     offsets = counts.select(
         "__bucket",
+        "__sub",
         F.coalesce(
-            F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("__n").over(Window.orderBy("__bucket", "__sub").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__offset"),
     )
-    numbered = with_bucket.join(F.broadcast(offsets), "__bucket").withColumn(
+    numbered = with_bucket.join(F.broadcast(offsets), ["__bucket", "__sub"]).withColumn(
         out,
-        (F.col("__offset") + F.row_number().over(Window.partitionBy("__bucket").orderBy(F.col(key).asc_nulls_last()))).cast("long"),
+        (
+            F.col("__offset")
+            + F.row_number().over(Window.partitionBy("__bucket", "__sub").orderBy(F.col(key).asc_nulls_last()))
+        ).cast("long"),
     )
-    return numbered.drop("__bucket", "__offset")
+    return numbered.drop("__bucket", "__sub", "__offset")
 
 
 TRAIN_VALIDATION_SPLIT_SQL = """

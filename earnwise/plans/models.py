@@ -111,8 +111,10 @@ def make_parts(split: DataFrame, feature_cols: list[str] = HOLDOUT_FEATURES, ext
     parts = Parts(None, None, below, feature_cols)
     cols = [KEY, LABEL, "features", *extra]
     n = training_partitions(split.sparkSession, int(stats["__rows"]))
-    fit = parts.assemble(fit_rows).select(*cols).repartition(n, KEY).persist()
-    valid = parts.assemble(split.where(F.col("part") == "validation")).select(*cols).repartition(n, KEY).persist()
+    # Hashing on the key and every model column is deterministic and spreads a hot instance.
+    spread_on = [KEY, LABEL, *feature_cols]
+    fit = parts.assemble(fit_rows).repartition(n, *spread_on).select(*cols).persist()
+    valid = parts.assemble(split.where(F.col("part") == "validation")).repartition(n, *spread_on).select(*cols).persist()
     parts.fit, parts.validation = fit, valid
     return parts
 
@@ -257,7 +259,7 @@ def fold_maes(rows: DataFrame, settings: TreeSettings, folds: int = 3, seed: str
     try:
         for k in range(1, folds + 1):
             train = with_fold.where(F.col("fold") != k)
-            train = train.repartition(_partitions(train), KEY).persist()
+            train = train.repartition(_partitions(train), KEY, LABEL).persist()
             test = with_fold.where(F.col("fold") == k)
             model = gbt(settings).fit(train)
             err = regression_errors(model.transform(test), LABEL, "prediction").first()
@@ -297,7 +299,7 @@ def depth_grid_search(
     spark = parts.fit.sparkSession
     inner = parts.fit.withColumn("__u", unit_hash(KEY, inner_seed))
     inner_fit = inner.where(F.col("__u") >= F.lit(inner_fraction)).drop("__u")
-    inner_fit = inner_fit.repartition(_partitions(inner_fit), KEY).persist()
+    inner_fit = inner_fit.repartition(_partitions(inner_fit), KEY, LABEL).persist()
     inner_val = inner.where(F.col("__u") < F.lit(inner_fraction)).drop("__u").persist()
     results = []
     try:

@@ -264,3 +264,16 @@ def test_log_target_stats_round_trip(spark, small, tmp_path):
     a = presets.feature_table_log_target(cleaned, stats_).toPandas().sort_values(["origin", "instance"])
     b = presets.feature_table_log_target(cleaned, back).toPandas().sort_values(["origin", "instance"])
     assert a.reset_index(drop=True).equals(b.reset_index(drop=True))
+
+
+def test_number_rows_splits_a_hot_key(spark):
+    # One key holds a third of the rows; with small buckets it must be split across tasks.
+    keys = [5] * 300 + list(range(100, 700))
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "instance long, payload long")
+    numbered = rows.number_rows(df, rows_per_bucket=50)
+    got = numbered.collect()
+    assert sorted(r.row_id for r in got) == list(range(1, 901))
+    by_row = sorted((r.row_id, r.instance) for r in got)
+    assert [k for _, k in by_row] == sorted(keys)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "__sub" in plan
