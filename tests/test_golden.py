@@ -277,3 +277,40 @@ def test_number_rows_splits_a_hot_key(spark):
     assert [k for _, k in by_row] == sorted(keys)
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "__sub" in plan
+
+
+def test_lookup_join_without_broadcast_gives_same_rows(spark, small):
+    from earnwise.sources.survey import read_pair
+    from tests.helpers import same_rows
+
+    train, score = read_pair(spark, small)
+    lookup = encoding.Lookup.build(encoding.mean_lookup(train))
+    cols = encoding.ENCODED_COLUMNS
+    wide = encoding.attach_lookup(score.select("instance", *cols), lookup, cols, True, {"mean_income": "_enc"})
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = encoding.attach_lookup(score.select("instance", *cols), lookup, cols, True, {"mean_income": "_enc"}, 0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        got = shuffled.toPandas()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert same_rows(wide.toPandas(), got) is None
+
+
+def test_repeat_removal_with_a_hot_key(spark):
+    # One instance carries a third of the rows, with varying incomes.
+    hot = [dict(instance=1, profession="p", income=float(i % 3)) for i in range(300)]
+    rest = [dict(instance=i, profession="q", income=5.0) for i in range(2, 602)]
+    df = people(spark, hot + rest)
+    kept = dedupe.drop_repeated_keys(df)
+    assert kept.count() == 600 and kept.where("instance = 1").count() == 0
+    groups = dedupe.distinct_rows(df).where("profession = 'p'").collect()
+    assert sorted(r.income for r in groups) == [0.0, 1.0, 2.0] and {r.instance for r in groups} == {1}
