@@ -47,17 +47,6 @@ def repeated_rows(groups: DataFrame) -> int:
     return int(groups.agg(F.sum(F.when(F.col("__rows") > 1, F.col("__rows")).otherwise(F.lit(0)))).first()[0] or 0)
 
 
-def repeated_key_count(df: DataFrame, key: str = KEY) -> int:
-    """Number of rows that :func:`drop_repeated_keys` removes."""
-    row = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(F.lit(0))).alias("removed"))
-        .first()
-    )
-    return int(row["removed"] or 0)
-
-
 def copy_groups(df: DataFrame, columns: list[str] = COPY_COLUMNS, key: str = KEY) -> DataFrame:
     """One row per group of copies: the smallest key, the compared columns and ``__copies``."""
     return df.groupBy(*columns).agg(F.min(key).alias(key), F.count(F.lit(1)).alias("__copies")).select(

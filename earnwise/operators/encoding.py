@@ -12,7 +12,6 @@ one task; aggregating first and joining avoids that.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -251,11 +250,6 @@ def conditional_frequency_encode(
     return out.select(KEY, *[f"{a}_{b}" for a, b in pairs])
 
 
-def smoothing_weight_value(n: int, k: float = 1.0, f: float = 1.0) -> float:
-    """Plain-Python form of :func:`sigmoid_weight`, for checks and documentation."""
-    return 1.0 / (1.0 + math.exp(-(n - k) / f))
-
-
 GROUP_MEAN_SQL = """
 SELECT column_name, value, avg(income) AS mean_income, count(*) AS n
 FROM (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, SCORE_TABLE, TRAIN_TABLE
+from earnwise.schema import KEY, LABEL, SCORE_TABLE, TRAIN_TABLE
 from earnwise.session import cut_lineage
 
 MODE_COLUMNS = [
@@ -350,9 +350,5 @@ def select_by_type(df: DataFrame, exclude: list[str] = (KEY, LABEL, "received_at
     return df.sparkSession.createDataFrame(rows, "column_name string, kind string, position int")
 
 
-def encoded_columns() -> list[str]:
-    return list(ENCODED_COLUMNS)
-
-
 def table_pair(train: DataFrame, score: DataFrame) -> dict[str, DataFrame]:
     return {TRAIN_TABLE: train, SCORE_TABLE: score}

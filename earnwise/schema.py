@@ -80,9 +80,6 @@ ENCODED_COLUMNS = [
 # Whole-number attributes.
 INTEGER_FEATURES = ["year_of_record", "crime_level", "age", "city_size", "wears_glasses", "height_cm"]
 
-# Text columns of the survey.
-TEXT_COLUMNS = [n for n, t in SURVEY_FIELDS if isinstance(t, T.StringType)]
-
 # Marker that stands for a missing text value once text nulls are filled; it never equals the text "0".
 MISSING = "__missing__"
 
