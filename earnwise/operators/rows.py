@@ -39,6 +39,11 @@ def filter_positive_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.where(F.col(label) > F.lit(0))
 
 
+def sort_by_key(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows in ascending key order, missing keys last (a range-partitioned global sort)."""
+    return df.orderBy(F.col(key).asc_nulls_last())
+
+
 # Rows per numbering bucket; each bucket is numbered by one task.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from earnwise.functions import parsing
 from earnwise.functions.recode import collapse_tokens
 from earnwise.operators import dedupe, encoding, fills
+from earnwise.operators.columns import select_columns
 from earnwise.operators.stats import mode_values
 from earnwise.operators.scaling import apply_standard, population_moments
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, MISSING, ORIGIN, SOURCE_COLUMNS
@@ -83,7 +84,9 @@ def clean_log_target(train: DataFrame, score: DataFrame) -> Cleaned:
     groups = cut_lineage(dedupe.key_groups(train), "key-groups")
     removed = dedupe.repeated_rows(groups)
     kept = dedupe.unique_key_rows(groups)
-    both = tag(kept.select(*SOURCE_COLUMNS), "train").unionByName(tag(score.select(*SOURCE_COLUMNS), "score"))
+    both = tag(select_columns(kept, SOURCE_COLUMNS), "train").unionByName(
+        tag(select_columns(score, SOURCE_COLUMNS), "score")
+    )
     return Cleaned(clean_log_target_rows(both).select(ORIGIN, *SOURCE_COLUMNS), {"repeated_key_rows_removed": removed})
 
 
@@ -176,8 +179,8 @@ def clean_holdout(train: DataFrame, score: DataFrame) -> Cleaned:
             }
         )
 
-    t = common(kept.select(*HOLDOUT_COLUMNS), t_modes)
-    s = common(score.select(*HOLDOUT_COLUMNS), s_modes).withColumns(
+    t = common(select_columns(kept, HOLDOUT_COLUMNS), t_modes)
+    s = common(select_columns(score, HOLDOUT_COLUMNS), s_modes).withColumns(
         {
             "gender": F.coalesce(F.col("gender"), F.lit("unknownG")),
             "country": F.coalesce(F.col("country"), F.lit(s_modes["country"]).cast("string")),

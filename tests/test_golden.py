@@ -314,3 +314,14 @@ def test_repeat_removal_with_a_hot_key(spark):
     assert kept.count() == 600 and kept.where("instance = 1").count() == 0
     groups = dedupe.distinct_rows(df).where("profession = 'p'").collect()
     assert sorted(r.income for r in groups) == [0.0, 1.0, 2.0] and {r.instance for r in groups} == {1}
+
+
+def test_column_helpers_name_what_is_missing(spark):
+    from earnwise.operators.columns import drop_columns, select_columns
+
+    df = people(spark, [dict(instance=2, income=1.0), dict(instance=1, income=None)])
+    assert select_columns(df, ["income", "instance"]).columns == ["income", "instance"]
+    assert "wears_glasses" not in drop_columns(df, ["wears_glasses"]).columns
+    with pytest.raises(ValueError, match="glases"):
+        drop_columns(df, ["glases"])
+    assert [r.instance for r in rows.sort_by_key(df).collect()] == [1, 2]
