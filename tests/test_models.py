@@ -66,3 +66,18 @@ def test_learning_curve_laws(spark, small):
     assert by_split["learn"] == by_split["test"] == [0, 2, 4, 5]
     learn = {r.iteration: r.mae for r in curve if r.split == "learn"}
     assert learn[5] < learn[0]
+
+
+def test_log_target_unit_beats_the_mean_on_a_held_out_quarter(spark, small):
+    from earnwise.operators.rows import train_validation_split
+
+    train, _ = read_pair(spark, small)
+    split = train_validation_split(train)
+    fit, held = split.where("part = 'fit'").drop("part"), split.where("part = 'validation'").drop("part")
+    unit, _ = scoring.fit_log_target_unit(fit, rounds=10, depth=4)
+    labelled = held.where("income IS NOT NULL")
+    scored = scoring.score_with_unit(unit, labelled).join(labelled.select("instance", "income"), "instance")
+    mae = scored.agg(F.avg(F.abs(F.col("income") - F.col("prediction")))).first()[0]
+    mean = fit.agg(F.avg("income")).first()[0]
+    base = labelled.agg(F.avg(F.abs(F.col("income") - F.lit(mean)))).first()[0]
+    assert mae < base
