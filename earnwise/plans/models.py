@@ -42,6 +42,8 @@ log = logging.getLogger(__name__)
 SPLIT_SEED = 42
 VALIDATION_FRACTION = 0.25
 CURVE_PERIOD = 75
+# Memory for split statistics per pass; more lets deep levels be grown in fewer passes over the data.
+NODE_STATS_MB = 1024
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,7 @@ def gbt(settings: TreeSettings, label: str = LABEL) -> GBTRegressor:
         maxBins=settings.max_bins,
         subsamplingRate=settings.subsample,
         lossType="squared",
+        maxMemoryInMB=NODE_STATS_MB,
     )
 
 
@@ -164,6 +167,7 @@ def forest(settings: TreeSettings, trees: int = 50) -> RandomForestRegressor:
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
         seed=settings.seed,
+        maxMemoryInMB=NODE_STATS_MB,
     )
 
 
