@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,18 +13,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder and make sure RDD checkpoints go there.
 
-    The folder is read from ``spark.checkpoint.dir``. A job that must cut lineage or stage output
-    needs it; running without one is an error rather than a silent fall back to a local disk.
+    The folder is read from ``spark.checkpoint.dir`` (or an RDD checkpoint folder already set). A
+    job that must cut lineage or stage output needs it. On a cluster, running without one is an
+    error rather than a silent fall back to one machine's disk; in local mode, where that disk is
+    the only one, a fresh temporary folder is used.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        # In local mode the driver's disk is the only disk, so a fresh folder there is shared.
+        root = tempfile.mkdtemp(prefix="earnwise-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir() if not sc.getConf().get(CHECKPOINT_CONF, None) else root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
