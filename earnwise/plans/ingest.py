@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earnwise.session import scratch_folder
-from earnwise.sources.csv_lines import INGEST_COLUMNS, header_check, ingest_lines, write_ingested
+from earnwise.sources.csv_lines import header_check, ingest_lines, read_accepted, write_ingested
 from earnwise.sources.survey import read_lines
 
 
@@ -24,4 +24,4 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
     result = ingest_lines(read_lines(spark, folder))
     output = output or scratch_folder(spark, "ingest")
     write_ingested(result, output)
-    return spark.read.parquet(f"{output}/people").select(*INGEST_COLUMNS)
+    return read_accepted(spark, output)

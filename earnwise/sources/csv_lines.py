@@ -97,11 +97,16 @@ def typed_field(f: Column, column: str) -> Column:
 
 @dataclass
 class Ingested:
-    """Accepted rows, quarantined lines and the per-file header verdicts."""
+    """Accepted rows, quarantined lines and the per-file header verdicts.
+
+    ``outcomes`` holds both in one frame, tagged by ``outcome`` (``train``, ``score`` or
+    ``quarantine``), so a sink can write them in one pass over the parsed lines.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
     headers: DataFrame
+    outcomes: DataFrame
 
 
 # Files whose verdict table is broadcast to the lines; beyond this it is a shuffle join.
@@ -140,10 +145,33 @@ def ingest_lines(lines: DataFrame, broadcast_rows: int = FILE_TABLE_BROADCAST_RO
         "file_name", "line_no", "kind", *[typed_field(field_at[c], c) for c in SOURCE_COLUMNS]
     )
     rejected = data.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    return Ingested(accepted, rejected, headers)
+    typed = [F.when(F.col("reason").isNull(), typed_field(field_at[c], c)).alias(c) for c in SOURCE_COLUMNS]
+    outcomes = data.select(
+        F.when(F.col("reason").isNull(), F.coalesce(F.col("kind"), F.lit("unknown")))
+        .otherwise(F.lit("quarantine"))
+        .alias("outcome"),
+        "file_name",
+        "line_no",
+        "kind",
+        *typed,
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    )
+    return Ingested(accepted, rejected, headers, outcomes)
 
 
 def write_ingested(result: Ingested, folder: str, mode: str = "overwrite") -> None:
-    """Typed rows as ``<folder>/people`` partitioned by kind, rejects as ``<folder>/quarantine``."""
-    result.accepted.write.mode(mode).partitionBy("kind").parquet(f"{folder}/people")
-    result.rejected.write.mode(mode).parquet(f"{folder}/quarantine")
+    """Typed rows and rejected lines in one pass, as ``<folder>`` partitioned by ``outcome``."""
+    result.outcomes.write.mode(mode).partitionBy("outcome").parquet(folder)
+
+
+def read_accepted(spark, folder: str) -> DataFrame:
+    """Typed rows written by :func:`write_ingested` (train and score files)."""
+    return spark.read.parquet(folder).where(F.col("outcome") != F.lit("quarantine")).select(*INGEST_COLUMNS)
+
+
+def read_quarantine(spark, folder: str) -> DataFrame:
+    """Rejected lines written by :func:`write_ingested`."""
+    return spark.read.parquet(folder).where(F.col("outcome") == F.lit("quarantine")).select(
+        "file_name", "line_no", "reason", "line"
+    )

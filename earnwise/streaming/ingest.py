@@ -1,15 +1,16 @@
 """Streaming ingest of survey files: each arriving file is checked, split, typed and appended.
 
 Files arrive whole (a file's lines are never split across micro-batches), so the header check of
-the batch job applies per micro-batch. Accepted rows are appended to the people table partitioned
-by kind, rejected lines to the quarantine; a replayed batch replaces its own output.
+the batch job applies per micro-batch. Each micro-batch appends its typed train and score rows and
+its rejected lines under ``batch=<id>``, partitioned by outcome; a replayed batch replaces its own
+output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnwise.sources.csv_lines import INGEST_COLUMNS, ingest_lines
+from earnwise.sources.csv_lines import ingest_lines, read_accepted, read_quarantine, write_ingested
 from earnwise.sources.survey import LINES_SCHEMA
 from earnwise.streaming.common import file_stream, run_available
 
@@ -18,9 +19,7 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str, checkpoint: st
     """Ingest every file that has arrived in ``source`` since the last run."""
 
     def each_batch(lines: DataFrame, batch_id: int) -> None:
-        result = ingest_lines(lines)
-        result.accepted.write.mode("overwrite").partitionBy("kind").parquet(f"{output}/people/batch={batch_id}")
-        result.rejected.write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+        write_ingested(ingest_lines(lines), f"{output}/batch={batch_id}")
 
     stream = file_stream(spark, source, LINES_SCHEMA, files_per_batch)
     run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
@@ -28,9 +27,9 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str, checkpoint: st
 
 def ingested_rows(spark: SparkSession, output: str) -> DataFrame:
     """All rows accepted so far."""
-    return spark.read.parquet(f"{output}/people").select(*INGEST_COLUMNS)
+    return read_accepted(spark, output)
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     """All lines rejected so far."""
-    return spark.read.parquet(f"{output}/quarantine").select("file_name", "line_no", "reason", "line")
+    return read_quarantine(spark, output)
