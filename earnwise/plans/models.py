@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
@@ -256,22 +257,31 @@ def early_stopping(parts: Parts, settings: TreeSettings, patience: int) -> DataF
 # Cross-validation and the depth grid.
 
 
-def fold_maes(rows: DataFrame, settings: TreeSettings, folds: int = 3, seed: str = "folds-42") -> list[tuple[int, int, int, float]]:
-    """(fold, n_fit, n_eval, mae) for each fold; folds are assigned by a hash of instance."""
+def fold_maes(
+    rows: DataFrame, settings: TreeSettings, folds: int = 3, seed: str = "folds-42", parallelism: int = 3
+) -> list[tuple[int, int, int, float]]:
+    """(fold, n_fit, n_eval, mae) for each fold; folds are assigned by a hash of instance.
+
+    Folds are fitted concurrently (``parallelism`` jobs at a time), as MLlib's tuning does: tree
+    levels are short jobs, so concurrent fits keep the cluster's cores busy.
+    """
     with_fold = assign_folds(rows, folds, seed).persist()
-    out = []
-    try:
-        for k in range(1, folds + 1):
-            train = with_fold.where(F.col("fold") != k)
-            train = train.repartition(_partitions(train), KEY, LABEL).persist()
-            test = with_fold.where(F.col("fold") == k)
+
+    def one(k: int) -> tuple[int, int, int, float]:
+        train = with_fold.where(F.col("fold") != k)
+        train = train.repartition(_partitions(train), KEY, LABEL).persist()
+        try:
             model = gbt(settings).fit(train)
-            err = regression_errors(model.transform(test), LABEL, "prediction").first()
-            out.append((k, train.count(), int(err["n"]), float(err["mae"])))
+            err = regression_errors(model.transform(with_fold.where(F.col("fold") == k)), LABEL, "prediction").first()
+            return k, train.count(), int(err["n"]), float(err["mae"])
+        finally:
             train.unpersist()
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(one, range(1, folds + 1)))
     finally:
         with_fold.unpersist()
-    return out
 
 
 def mean_std(values: list[float]) -> tuple[float, float | None]:
@@ -293,31 +303,36 @@ def cross_validate(parts: Parts, settings: TreeSettings = TreeSettings(), folds:
 
 def depth_grid_search(
     parts: Parts, grid: DataFrame, rounds: int = 3, inner_fraction: float = 0.2, inner_seed: int = 0,
-    save_to: str | None = None,
+    save_to: str | None = None, parallelism: int = 3,
 ) -> DataFrame:
     """Rank the grid's candidates by MAE on an inner 80/20 split of the fit part, cross-validate
     the winner in three folds and refit it on the whole fit part (saved when ``save_to`` is set).
 
-    The grid is a small parameter table and is read to the driver; the data never is.
+    The grid is a small parameter table and is read to the driver; the data never is. Candidates
+    are fitted ``parallelism`` at a time.
     """
     spark = parts.fit.sparkSession
     inner = parts.fit.withColumn("__u", unit_hash(KEY, inner_seed))
     inner_fit = inner.where(F.col("__u") >= F.lit(inner_fraction)).drop("__u")
     inner_fit = inner_fit.repartition(_partitions(inner_fit), KEY, LABEL).persist()
     inner_val = inner.where(F.col("__u") < F.lit(inner_fraction)).drop("__u").persist()
-    results = []
+    candidates = grid.orderBy("candidate").collect()
+
+    def score(row) -> tuple[int, int, float, float]:
+        s = TreeSettings(rounds=rounds, depth=int(row["depth"]), rate=float(row["learning_rate"]))
+        model = gbt(s).fit(inner_fit)
+        mae = float(regression_errors(model.transform(inner_val), LABEL, "prediction").first()["mae"])
+        return int(row["candidate"]), int(row["depth"]), float(row["learning_rate"]), mae
+
     try:
-        for row in grid.orderBy("candidate").collect():
-            s = TreeSettings(rounds=rounds, depth=int(row["depth"]), rate=float(row["learning_rate"]))
-            model = gbt(s).fit(inner_fit)
-            mae = float(regression_errors(model.transform(inner_val), LABEL, "prediction").first()["mae"])
-            results.append((int(row["candidate"]), int(row["depth"]), float(row["learning_rate"]), mae))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(score, candidates))
     finally:
         inner_fit.unpersist()
         inner_val.unpersist()
     chosen = min(results, key=lambda r: (r[3], r[0]))
     best = TreeSettings(rounds=rounds, depth=chosen[1], rate=chosen[2])
-    cv_m, cv_s = mean_std([r[3] for r in fold_maes(parts.fit, best)])
+    cv_m, cv_s = mean_std([r[3] for r in fold_maes(parts.fit, best, parallelism=parallelism)])
     refit = gbt(best).fit(parts.fit)
     if save_to:
         refit.write().overwrite().save(save_to)
