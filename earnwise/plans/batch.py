@@ -429,6 +429,19 @@ def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return stats.column_profile(stats.table_pair(train, score))
 
 
+def _column_profile_sql() -> str:
+    types = {f: t.simpleString() for f, t in SURVEY_FIELDS}
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{types[c]}' AS data_type, "
+        f"CAST({i + 1} AS INTEGER) AS position, count({c}) AS non_null, count(*) AS row_count FROM {t}"
+        for t in (TRAIN_TABLE, SCORE_TABLE)
+        for i, c in enumerate(types)
+    )
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
 def approx_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct counts of every column of both tables."""
     train, score = read_pair(spark, folder)

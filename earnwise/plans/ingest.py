@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earnwise.schema import SOURCE_HEADER
 from earnwise.session import scratch_folder
 from earnwise.sources.csv_lines import header_check, ingest_lines, read_accepted, write_ingested
 from earnwise.sources.survey import read_lines
@@ -25,3 +26,32 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
     output = output or scratch_folder(spark, "ingest")
     write_ingested(result, output)
     return read_accepted(spark, output)
+
+
+def _header_check_sql() -> str:
+    expected = "[" + ", ".join("'" + h.replace("'", "''") + "'" for h in SOURCE_HEADER) + "]"
+    return f"""
+WITH f AS (
+  SELECT file_name,
+         max(CASE WHEN line_no = 1 THEN line END) AS header,
+         count(CASE WHEN line_no > 1 THEN 1 END) AS data_lines
+  FROM income_lines GROUP BY file_name
+),
+h AS (
+  SELECT file_name, header, data_lines,
+         CASE WHEN header IS NULL THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(regexp_replace(header, '^\ufeff', ''), '\r$', ''), ',') END AS names
+  FROM f
+)
+SELECT file_name,
+       CASE WHEN ends_with(file_name, '_train.csv') THEN 'train'
+            WHEN ends_with(file_name, '_score.csv') THEN 'score' END AS kind,
+       header IS NOT NULL AND names = {expected} AS valid,
+       list_sort(list_distinct(list_filter({expected}, lambda x: NOT list_contains(names, x)))) AS missing_names,
+       list_sort(list_distinct(list_filter(names, lambda x: NOT list_contains({expected}, x)))) AS extra_names,
+       data_lines
+FROM h
+"""
+
+
+CSV_HEADER_CHECK_SQL = _header_check_sql()
