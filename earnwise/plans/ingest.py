@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnwise.schema import SOURCE_HEADER
+from earnwise.functions.parsing import NUMBER_PATTERN, WHOLE_PATTERN
+from earnwise.schema import MISSING_TOKENS, SOURCE_COLUMNS, SOURCE_HEADER
 from earnwise.session import scratch_folder
-from earnwise.sources.csv_lines import header_check, ingest_lines, read_accepted, write_ingested
+from earnwise.sources.csv_lines import (
+    DECIMAL_FIELDS,
+    WHOLE_FIELDS,
+    header_check,
+    ingest_lines,
+    read_accepted,
+    write_ingested,
+)
 from earnwise.sources.survey import read_lines
 
 
@@ -55,3 +63,59 @@ FROM h
 
 
 CSV_HEADER_CHECK_SQL = _header_check_sql()
+
+
+def _ingest_sql(rejected: bool) -> str:
+    tokens = "(" + ", ".join("'" + t + "'" for t in MISSING_TOKENS) + ")"
+    whole, number = WHOLE_PATTERN[1:-1], NUMBER_PATTERN[1:-1]
+
+    def field(i: int) -> str:
+        return f"f[{i + 1}]"
+
+    checks = []
+    typed = []
+    for i, c in enumerate(SOURCE_COLUMNS):
+        x = field(i)
+        if c in WHOLE_FIELDS:
+            checks.append(f"({x} IN {tokens} OR (regexp_full_match({x}, '{whole}') AND TRY_CAST({x} AS BIGINT) IS NOT NULL))")
+            typed.append(f"CASE WHEN {x} IN {tokens} THEN NULL ELSE TRY_CAST({x} AS BIGINT) END AS {c}")
+        elif c in DECIMAL_FIELDS:
+            checks.append(f"({x} IN {tokens} OR (regexp_full_match({x}, '{number}') AND TRY_CAST({x} AS DOUBLE) IS NOT NULL))")
+            typed.append(f"CASE WHEN {x} IN {tokens} THEN NULL ELSE TRY_CAST({x} AS DOUBLE) END AS {c}")
+        else:
+            typed.append(f"CASE WHEN {x} IN {tokens} THEN NULL ELSE {x} END AS {c}")
+    select = (
+        "SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL"
+        if rejected
+        else f"SELECT file_name, line_no, kind, {', '.join(typed)} FROM r "
+        "WHERE reason IS NULL AND NOT (line_no = 1 AND coalesce(valid, false))"
+    )
+    return f"""
+WITH hc AS ({CSV_HEADER_CHECK_SQL}),
+l AS (
+  SELECT l.file_name, l.line_no, l.line, hc.valid, hc.kind, regexp_replace(l.line, '\\r$', '') AS text
+  FROM income_lines l LEFT JOIN hc ON l.file_name = hc.file_name
+),
+s AS (
+  SELECT *, list_transform(
+      regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+      lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
+  FROM l
+),
+r AS (
+  SELECT *, CASE WHEN NOT coalesce(valid, false) THEN 'bad_header'
+                 WHEN line_no = 1 THEN NULL
+                 WHEN text = '' THEN 'blank'
+                 WHEN len(f) <> {len(SOURCE_COLUMNS)} THEN 'field_count'
+                 WHEN NOT ({' AND '.join(checks)}) THEN 'bad_number' END AS reason
+  FROM s
+)
+{select}
+"""
+
+
+# Fields are taken with a pattern that allows quotes only around whole fields (DuckDB's regular
+# expressions have no look-ahead); the survey files quote only whole fields.
+CSV_INGEST_SQL = _ingest_sql(rejected=False)
+CSV_BAD_LINES_SQL = _ingest_sql(rejected=True)
