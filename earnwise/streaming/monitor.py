@@ -46,3 +46,26 @@ def run_unseen_flags(
 
 def flagged_rows(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(KEY, "received_at", "n_unseen", "unseen_columns")
+
+
+def _unseen_flags_sql() -> str:
+    seen = " UNION ALL ".join(
+        f"SELECT DISTINCT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM income_train WHERE {c} IS NOT NULL"
+        for c in ENCODED_COLUMNS
+    )
+    flags = [
+        f"(s.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM seen WHERE column_name = '{c}' "
+        f"AND value = CAST(s.{c} AS VARCHAR)))"
+        for c in ENCODED_COLUMNS
+    ]
+    names = ", ".join(f"CASE WHEN {f} THEN '{c}' END" for f, c in zip(flags, ENCODED_COLUMNS))
+    count = " + ".join(f"CAST({f} AS INTEGER)" for f in flags)
+    return f"""
+WITH seen AS ({seen})
+SELECT s.instance, s.received_at, CAST({count} AS INTEGER) AS n_unseen,
+       list_filter([{names}], lambda x: x IS NOT NULL) AS unseen_columns
+FROM income_score s
+"""
+
+
+UNSEEN_FLAGS_SQL = _unseen_flags_sql()
