@@ -34,3 +34,13 @@ def test_group_mean_is_one_aggregation(spark, small):
     plan = _plan(encoding.group_mean(stored))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Window" not in plan
+
+
+def test_aggregations_combine_before_the_shuffle(spark, small):
+    from earnwise.operators import dedupe
+
+    stored = spark.read.schema(SURVEY_SCHEMA).parquet(table_path(small, TRAIN_TABLE))
+    for df in (encoding.group_mean(stored), dedupe.distinct_rows(stored), dedupe.drop_repeated_keys(stored)):
+        plan = _plan(df)
+        assert "partial_" in plan, plan
+        assert "Window" not in plan
