@@ -108,3 +108,11 @@ def test_jobs_run_from_csv_to_csv(spark, small, tmp_path):
     ).toPandas()
     assert sorted(holdout["instance"]) == sorted(r.instance for r in score.select("instance").collect())
     assert holdout["income"].map(math.isfinite).all()
+
+
+def test_command_line_writes_a_job_result(spark, small, tmp_path):
+    from earnwise.__main__ import main
+
+    out = str(tmp_path / "group_mean")
+    assert main(["group_mean", small, out]) == 0
+    assert spark.read.parquet(out).count() == batch.group_mean_job(spark, small).count()
