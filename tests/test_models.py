@@ -84,3 +84,16 @@ def test_log_target_unit_beats_the_mean_on_a_held_out_quarter(spark, data_dir):
     mean = fit.agg(F.avg("income")).first()[0]
     base = labelled.agg(F.avg(F.abs(F.col("income") - F.lit(mean)))).first()[0]
     assert mae < base
+
+
+def test_stagewise_fit_equals_pipeline_fit(spark, small):
+    from earnwise.operators import dedupe
+    from earnwise.plans.stages import fit_log_target_pipeline, log_target_pipeline
+
+    train, score = read_pair(spark, small)
+    kept = dedupe.drop_repeated_keys(train)
+    a = scoring.score_with_unit(fit_log_target_pipeline(kept, rounds=3, depth=3), score)
+    b = scoring.score_with_unit(log_target_pipeline(rounds=3, depth=3).fit(kept), score)
+    pa = {r.instance: r.prediction for r in a.collect()}
+    pb = {r.instance: r.prediction for r in b.collect()}
+    assert pa.keys() == pb.keys() and all(math.isclose(pa[k], pb[k], rel_tol=1e-12) for k in pa)
