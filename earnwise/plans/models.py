@@ -106,19 +106,29 @@ def split_labelled(features: DataFrame, seed: int = SPLIT_SEED, fraction: float
 
 
 def make_parts(split: DataFrame, feature_cols: list[str] = HOLDOUT_FEATURES, extra: list[str] = ()) -> Parts:
-    """Fill missing features below the fit-part minimum, assemble and cache both parts."""
-    fit_rows = split.where(F.col("part") == "fit")
-    stats = fit_rows.agg(
-        F.count(F.lit(1)).alias("__rows"), *[F.min(F.col(c).cast("double")).alias(c) for c in feature_cols]
-    ).first()
-    below = {c: (None if stats[c] is None else float(stats[c]) - 1.0) for c in feature_cols}
-    parts = Parts(None, None, below, feature_cols)
-    cols = [KEY, LABEL, "features", *extra]
-    n = training_partitions(split.sparkSession, int(stats["__rows"]))
-    # Hashing on the key and every model column is deterministic and spreads a hot instance.
-    spread_on = [KEY, LABEL, *feature_cols]
-    fit = parts.assemble(fit_rows).repartition(n, *spread_on).select(*cols).persist()
-    valid = parts.assemble(split.where(F.col("part") == "validation")).repartition(n, *spread_on).select(*cols).persist()
+    """Fill missing features below the fit-part minimum, assemble and cache both parts.
+
+    The split rows are cached while the minimums are taken and both parts are built, so the
+    cleaning and encoding behind them run once.
+    """
+    split = split.persist()
+    try:
+        fit_rows = split.where(F.col("part") == "fit")
+        stats = fit_rows.agg(
+            F.count(F.lit(1)).alias("__rows"), *[F.min(F.col(c).cast("double")).alias(c) for c in feature_cols]
+        ).first()
+        below = {c: (None if stats[c] is None else float(stats[c]) - 1.0) for c in feature_cols}
+        parts = Parts(None, None, below, feature_cols)
+        cols = [KEY, LABEL, "features", *extra]
+        n = training_partitions(split.sparkSession, int(stats["__rows"]))
+        # Hashing on the key and every model column is deterministic and spreads a hot instance.
+        spread_on = [KEY, LABEL, *feature_cols]
+        fit = parts.assemble(fit_rows).repartition(n, *spread_on).select(*cols).persist()
+        valid = parts.assemble(split.where(F.col("part") == "validation")).repartition(n, *spread_on).select(*cols).persist()
+        fit.count()
+        valid.count()
+    finally:
+        split.unpersist()
     parts.fit, parts.validation = fit, valid
     return parts
 
