@@ -58,7 +58,8 @@ def number_rows(df: DataFrame, key: str = KEY, out: str = "row_id", rows_per_buc
     than one bucket shows up as a repeated cut point; it gets a bucket of its own, split into
     sub-buckets by a hash of the whole row, so no task numbers more than about one bucket of rows
     (rows with equal keys may take any order among themselves). The offsets table has one row per
-    (sub-)bucket, at most a few times ``MAX_BUCKETS``, and is broadcast. Keys are compared as
+    (sub-)bucket, at most a few times ``MAX_BUCKETS``; it is built from the bucket counts and
+    broadcast. Keys are compared as
     doubles when bucketing, which is exact below 2**53.
     """
     n = df.count()
@@ -82,15 +83,17 @@ def number_rows(df: DataFrame, key: str = KEY, out: str = "row_id", rows_per_buc
         with_bucket = with_bucket.withColumn("__sub", sub.cast("long")).drop("__keyd")
     else:
         with_bucket = df.withColumn("__bucket", F.lit(0.0)).withColumn("__sub", F.lit(0).cast("long"))
-    counts = with_bucket.groupBy("__bucket", "__sub").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per (sub-)bucket: the running total before it, computed over this small table.
-    offsets = counts.select(
-        "__bucket",
-        "__sub",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__bucket", "__sub").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__offset"),
+    # The bucket counts are a bounded table (one row per bucket); their running totals are taken
+    # on the driver and broadcast back.
+    counts = sorted(
+        (r["__bucket"], r["__sub"], r["__n"])
+        for r in with_bucket.groupBy("__bucket", "__sub").agg(F.count(F.lit(1)).alias("__n")).collect()
     )
+    running, table = 0, []
+    for b, sub_id, count in counts:
+        table.append((b, sub_id, running))
+        running += count
+    offsets = df.sparkSession.createDataFrame(table, "__bucket double, __sub long, __offset long")
     numbered = with_bucket.join(F.broadcast(offsets), ["__bucket", "__sub"]).withColumn(
         out,
         (
