@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m earnwise", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the survey tables as Parquet")
-    parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
+    parser.add_argument("output", nargs="?", help="where to write the result as Parquet (must not exist yet)")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; omit under spark-submit")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder, used when the cluster names none")
@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.folder and args.output) or args.job not in JOBS:
         parser.error("give a known job, a folder and an output (see --list)")
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
-    JOBS[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
+    JOBS[args.job](spark, args.folder).write.parquet(args.output)
     return 0
 
 

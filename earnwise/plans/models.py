@@ -345,7 +345,7 @@ def depth_grid_search(
     cv_m, cv_s = mean_std([r[3] for r in fold_maes(parts.fit, best, parallelism=parallelism)])
     refit = gbt(best).fit(parts.fit)
     if save_to:
-        refit.write().overwrite().save(save_to)
+        refit.write().save(save_to)
     return spark.createDataFrame(
         [
             (c, d, lr, mae, c == chosen[0], cv_m if c == chosen[0] else None, cv_s if c == chosen[0] else None)

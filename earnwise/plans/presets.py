@@ -101,11 +101,11 @@ class LogTargetStats:
     def save(self, folder: str) -> None:
         """Write the lookups and, one row per feature, the train mean and deviation."""
         spark = self.lookup.table.sparkSession
-        self.lookup.table.write.mode("overwrite").parquet(f"{folder}/lookups")
+        self.lookup.table.write.parquet(f"{folder}/lookups")
         rows = [(c, m, s, self.global_mean) for c, (m, s) in self.moments.items()]
-        spark.createDataFrame(rows, "feature string, mean double, deviation double, global_mean double").write.mode(
-            "overwrite"
-        ).parquet(f"{folder}/moments")
+        spark.createDataFrame(rows, "feature string, mean double, deviation double, global_mean double").write.parquet(
+            f"{folder}/moments"
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogTargetStats":

@@ -44,7 +44,7 @@ def cut_lineage(df, purpose: str = "table"):
     """
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -160,7 +160,7 @@ def ingest_lines(lines: DataFrame, broadcast_rows: int = FILE_TABLE_BROADCAST_RO
     return Ingested(accepted, rejected, headers, outcomes)
 
 
-def write_ingested(result: Ingested, folder: str, mode: str = "overwrite") -> None:
+def write_ingested(result: Ingested, folder: str, mode: str = "errorifexists") -> None:
     """Typed rows and rejected lines in one pass, as ``<folder>`` partitioned by ``outcome``."""
     result.outcomes.write.mode(mode).partitionBy("outcome").parquet(folder)
 

@@ -19,7 +19,8 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str, checkpoint: st
     """Ingest every file that has arrived in ``source`` since the last run."""
 
     def each_batch(lines: DataFrame, batch_id: int) -> None:
-        write_ingested(ingest_lines(lines), f"{output}/batch={batch_id}")
+        # A replayed batch replaces the folder this job wrote for it before.
+        write_ingested(ingest_lines(lines), f"{output}/batch={batch_id}", mode="overwrite")
 
     stream = file_stream(spark, source, LINES_SCHEMA, files_per_batch)
     run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
