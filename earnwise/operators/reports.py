@@ -36,7 +36,8 @@ def unseen_category_report(train: DataFrame, score: DataFrame, columns: list[str
         .agg(F.count(F.lit(1)).alias("unseen_rows"), F.count_distinct("value").alias("unseen_values"))
     )
     spine = train.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return spine.join(unseen, "column_name", "left").select(
+    # One row per encoded column: a proven bound, so the counts are broadcast.
+    return spine.join(F.broadcast(unseen), "column_name", "left").select(
         "column_name",
         F.lit(score_rows).cast("long").alias("score_rows"),
         F.coalesce("unseen_rows", F.lit(0).cast("long")).alias("unseen_rows"),

@@ -82,7 +82,8 @@ def column_mode_table(tables: dict[str, DataFrame], columns: list[str] = MODE_CO
         modes = column_modes(df, columns)
         spine = _names(df, columns)
         parts.append(
-            spine.join(modes, "column_name", "left").select(
+            # One row per column on both sides: a proven bound, so the modes are broadcast.
+            spine.join(F.broadcast(modes), "column_name", "left").select(
                 F.lit(name).alias("table_name"),
                 "column_name",
                 "mode",
@@ -279,9 +280,10 @@ def approx_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             if small
             else None
         )
-        out = _names(df, cols).join(est.drop("n"), "column_name", "left")
+        # Both per-column tables hold one row per column, a proven bound, so they are broadcast.
+        out = _names(df, cols).join(F.broadcast(est.drop("n")), "column_name", "left")
         if exact is not None:
-            out = out.join(exact, "column_name", "left")
+            out = out.join(F.broadcast(exact), "column_name", "left")
         else:
             out = out.withColumn("exact", F.lit(None).cast("long"))
         parts.append(
