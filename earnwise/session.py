@@ -53,6 +53,7 @@ def build_session(
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     app_name: str = "earnwise",
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Build or fetch a session with the settings these jobs rely on.
 
@@ -76,6 +77,9 @@ def build_session(
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         b = b.config(CHECKPOINT_CONF, checkpoint_dir)
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the driver runs the tasks).
+        b = b.config("spark.driver.memory", driver_memory)
     spark = b.getOrCreate()
     sc = spark.sparkContext
     if checkpoint_dir and not sc.getConf().get(CHECKPOINT_CONF, None) and not sc.getCheckpointDir():
