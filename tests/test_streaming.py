@@ -84,3 +84,20 @@ def test_stream_score_and_flags_match_batch(spark, small, tmp_path):
     got = smonitor.flagged_rows(spark, flags_out).toPandas()
     want = smonitor.unseen_flags(score, seen_values(train)).toPandas()
     assert same_rows(got, want) is None
+
+
+def test_replayed_batch_replaces_its_own_output(spark, small, tmp_path):
+    from earnwise.sources.csv_lines import read_accepted, write_ingested
+    from earnwise.streaming.common import per_batch_writer
+
+    train = read_train(spark, small)
+    writer = per_batch_writer(str(tmp_path / "changes"))
+    writer(train, 3)
+    writer(train, 3)
+    assert spark.read.parquet(str(tmp_path / "changes")).count() == train.count()
+
+    lines = read_lines(spark, small)
+    result = ingest_lines(lines)
+    for _ in range(2):
+        write_ingested(result, str(tmp_path / "ingest" / "batch=3"), mode="overwrite")
+    assert read_accepted(spark, str(tmp_path / "ingest")).count() == result.accepted.count()
