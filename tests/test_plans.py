@@ -44,3 +44,16 @@ def test_aggregations_combine_before_the_shuffle(spark, small):
         plan = _plan(df)
         assert "partial_" in plan, plan
         assert "Window" not in plan
+
+
+def test_broadcast_only_within_the_measured_bound(spark):
+    from earnwise.operators.joins import LookupSize, maybe_broadcast, measure_lookups
+
+    lookup = spark.createDataFrame(
+        [("a", "x" * 10, 1.0), ("a", "y", 2.0), ("b", "z", 3.0)], "column_name string, value string, mean_income double"
+    )
+    sizes = measure_lookups(lookup, "column_name", "value")
+    assert sizes["a"].rows == 2 and sizes["a"].bytes == 11 + 2 * 48
+    small, big = maybe_broadcast(lookup, sizes["a"], 1000), maybe_broadcast(lookup, LookupSize(10**9, 10**12), 1000)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
