@@ -1,0 +1 @@
+"""Column expressions: number parsing, recoding of junk tokens and aliases, seeded key hashing."""

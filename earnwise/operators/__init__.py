@@ -1,0 +1 @@
+"""DataFrame operators: repeats, fills, encodings, statistics, scaling, rows, reports and joins."""
