@@ -71,6 +71,20 @@ class Lookup:
         table = cut_lineage(table, "lookup")
         return cls(table, measure_lookups(table, "column_name", "value"))
 
+    def totals(self, column: str) -> tuple[float | None, int]:
+        """Mean label and row count over all labelled rows, read from one column's groups.
+
+        Valid for a lookup built with null as its own group, where every labelled row is in
+        exactly one group of each column; it replaces a pass over the rows by one over the lookup.
+        """
+        row = (
+            self.table.where(F.col("column_name") == F.lit(column))
+            .agg(F.sum(F.col("mean_income") * F.col("n")).alias("s"), F.sum("n").alias("n"))
+            .first()
+        )
+        n = int(row["n"] or 0)
+        return (float(row["s"]) / n if n else None), n
+
     def for_column(self, column: str, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
         part = self.table.where(F.col("column_name") == F.lit(column)).drop("column_name")
         return maybe_broadcast(part, self.sizes.get(column, LookupSize(0, 0)), broadcast_bytes)
@@ -128,7 +142,7 @@ def target_encode_apply(
     """Encode score rows with train group means; a value without labelled train rows takes the
     global train mean. ``n_unseen`` counts the values of a row that fell back."""
     lookup = Lookup.build(mean_lookup(train, columns, label, null_as_group=True))
-    g, _ = global_mean(train, label)
+    g, _ = lookup.totals(columns[0])
     enc = attach_lookup(score.select(KEY, *columns), lookup, columns, True, {"mean_income": "_enc"})
     unseen = sum((F.col(f"{c}_enc").isNull().cast("long") for c in columns), F.lit(0).cast("long"))
     return enc.select(
@@ -150,7 +164,7 @@ def encode_both_tables(
     ``origin`` column.
     """
     lookup = Lookup.build(mean_lookup(train, columns, label, null_as_group=True))
-    g, _ = global_mean(train, label)
+    g, _ = lookup.totals(columns[0])
     both = train.select(F.lit("train").alias(ORIGIN), KEY, *columns).unionByName(
         score.select(F.lit("score").alias(ORIGIN), KEY, *columns)
     )
@@ -190,11 +204,13 @@ def smoothed_target_encode(
             KEY, label, *[F.coalesce(F.col(c).cast("string"), F.lit(null_text)).alias(c) for c in columns]
         )
 
-    g, _ = global_mean(train, label)
+    # Nulls are filled, so every labelled row is in one group per column and the lookup gives the
+    # global mean without another pass over the rows.
+    stats = Lookup.build(mean_lookup(filled(train), columns, label, null_as_group=False))
+    g, _ = stats.totals(columns[0])
     gl = F.lit(g).cast("double")
-    stats = mean_lookup(filled(train), columns, label, null_as_group=False)
     w = sigmoid_weight(F.col("n"), min_samples_leaf, smoothing)
-    blended = stats.select(
+    blended = stats.table.select(
         "column_name",
         "value",
         F.when(F.col("n") <= F.lit(1), gl)

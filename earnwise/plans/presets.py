@@ -118,7 +118,7 @@ class LogTargetStats:
 def fit_log_target_features(clean_train: DataFrame) -> LogTargetStats:
     """Eight mean-income lookups (over all clean train rows) and the scaler's moments."""
     lookup = encoding.Lookup.build(encoding.mean_lookup(clean_train, ENCODED_COLUMNS, LABEL, null_as_group=True))
-    g, _ = encoding.global_mean(clean_train, LABEL)
+    g, _ = lookup.totals(ENCODED_COLUMNS[0])
     encoded = encode_log_target(clean_train, lookup, g)
     return LogTargetStats(lookup, g, population_moments(encoded, LOG_TARGET_FEATURES))
 
