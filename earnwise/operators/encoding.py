@@ -231,10 +231,15 @@ FREQUENCY_COLUMNS = ["gender", "housing", "degree", "satisfaction", "hair_color"
 
 
 def frequency_encode(train: DataFrame, columns: list[str] = FREQUENCY_COLUMNS) -> DataFrame:
-    """Share of train rows holding the same value, null counting as a value: ``<column>_fe_full``."""
-    total = train.count()
-    lookup = Lookup.build(count_lookup(train, columns).withColumn("share", F.col("n") / F.lit(float(total))))
-    enc = attach_lookup(train.select(KEY, *columns), lookup, columns, True, {"share": "_fe_full"})
+    """Share of train rows holding the same value, null counting as a value: ``<column>_fe_full``.
+
+    The row total is the sum of one column's counts (null is a value, so every row is counted),
+    read from the materialised counts rather than from another pass over the rows.
+    """
+    counts = Lookup.build(count_lookup(train, columns))
+    total = counts.table.where(F.col("column_name") == F.lit(columns[0])).agg(F.sum("n")).first()[0] or 0
+    shares = Lookup(counts.table.withColumn("share", F.col("n") / F.lit(float(total))), counts.sizes)
+    enc = attach_lookup(train.select(KEY, *columns), shares, columns, True, {"share": "_fe_full"})
     return enc.select(KEY, *[f"{c}_fe_full" for c in columns])
 
 
