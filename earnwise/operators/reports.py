@@ -47,14 +47,21 @@ def unseen_category_report(train: DataFrame, score: DataFrame, columns: list[str
 
 
 def category_drift(train: DataFrame, score: DataFrame, columns: list[str] = ENCODED_COLUMNS) -> DataFrame:
-    """Share of rows per value in train and in score (null one value), and their difference."""
-    nt, ns = train.count(), score.count()
-    t = count_lookup(train, columns).select(
-        F.col("column_name").alias("t_col"), F.col("value").alias("t_val"), (F.col("n") / F.lit(float(nt))).alias("train_share")
-    )
-    s = count_lookup(score, columns).select(
-        F.col("column_name").alias("s_col"), F.col("value").alias("s_val"), (F.col("n") / F.lit(float(ns))).alias("score_share")
-    )
+    """Share of rows per value in train and in score (null one value), and their difference.
+
+    Each table's counts are materialised once; its row total is the sum of one column's counts
+    (null is a value, so every row is counted).
+    """
+    def shares(df: DataFrame, prefix: str) -> DataFrame:
+        counts = cut_lineage(count_lookup(df, columns), "value-counts")
+        total = counts.where(F.col("column_name") == F.lit(columns[0])).agg(F.sum("n")).first()[0] or 0
+        return counts.select(
+            F.col("column_name").alias(f"{prefix}_col"),
+            F.col("value").alias(f"{prefix}_val"),
+            (F.col("n") / F.lit(float(total))).alias("train_share" if prefix == "t" else "score_share"),
+        )
+
+    t, s = shares(train, "t"), shares(score, "s")
     j = t.join(s, (F.col("t_col") == F.col("s_col")) & F.col("t_val").eqNullSafe(F.col("s_val")), "full_outer")
     ts = F.coalesce("train_share", F.lit(0.0))
     ss = F.coalesce("score_share", F.lit(0.0))
