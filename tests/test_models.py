@@ -97,3 +97,23 @@ def test_stagewise_fit_equals_pipeline_fit(spark, small):
     pa = {r.instance: r.prediction for r in a.collect()}
     pb = {r.instance: r.prediction for r in b.collect()}
     assert pa.keys() == pb.keys() and all(math.isclose(pa[k], pb[k], rel_tol=1e-12) for k in pa)
+
+
+def test_scores_do_not_depend_on_other_rows_or_partitioning(spark, small):
+    train, score = read_pair(spark, small)
+    unit, _ = scoring.fit_log_target_unit(train, rounds=3, depth=3)
+    whole = {r.instance: r.prediction for r in scoring.score_with_unit(unit, score).collect()}
+    shuffled = score.repartition(5).orderBy(F.rand(11))
+    half = shuffled.where(F.col("instance") % 2 == 0)
+    again = {r.instance: r.prediction for r in scoring.score_with_unit(unit, shuffled).collect()}
+    part = {r.instance: r.prediction for r in scoring.score_with_unit(unit, half).collect()}
+    assert again == whole
+    assert all(whole[k] == v for k, v in part.items())
+
+
+def test_subsampled_boosting_repeats_with_the_same_seed(spark, small):
+    parts = models.holdout_parts(spark, small)
+    settings = models.TreeSettings(rounds=4, depth=3, seed=11, subsample=0.8)
+    a = {r.instance: r.prediction for r in models.subsampled_boosting(parts, settings).collect()}
+    b = {r.instance: r.prediction for r in models.subsampled_boosting(parts, settings).collect()}
+    assert a == b
