@@ -143,7 +143,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return guess.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents whose language can be told; those without a letter go."""
     profiles = learn_profiles(docs)
     guessed = docs.withColumn("__guess", identify_language(docs, profiles))

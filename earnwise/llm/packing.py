@@ -152,6 +152,6 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def pack_corpus(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def pack_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents' tokens in sequences for training."""
     return pack_documents(docs, ranks_path())

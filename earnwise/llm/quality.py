@@ -181,7 +181,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents that pass the quality rules."""
-    kept = judge_quality(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rejected = judge_quality(docs).filter("not kept").select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
