@@ -12,12 +12,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from earnwise.session import cut_lineage
 
@@ -26,7 +24,7 @@ SPACING, LEAST_UNIT = 6, 12
 # Runs of repeated units with fewer words stay.
 LEAST_WORDS = 20
 WORD = re.compile(r"\w+")
-REMOVED = ArrayType(StructType([StructField(c, LongType()) for c in ("start", "end", "first_id")]))
+REMOVED = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "end", "first_id")]))
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -103,15 +101,20 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, id: str = "d
     again = units.join(firsts.select("digest", "first"), "digest").filter(elsewhere)
     again = again.groupBy("id").agg(F.collect_list(F.struct("word", "digest", F.col("first.id").alias("first"))).alias("found"))
 
-    @F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed", REMOVED)]))
-    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        out = [
-            (t, []) if t is None or units is None else without_runs(t, {(u["word"], u["digest"]): u["first"] for u in units}, least_words)
-            for t, units in zip(texts, found, strict=True)
-        ]
-        return pd.DataFrame(out, columns=["text", "removed"])
-
-    return rows.join(again, "id", "left").select(F.col("id").alias(id), cut("text", "found").alias("cut")).select(id, "cut.text", "cut.removed")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 128):
+                ids, texts, found = batch.slice(at, 128).columns
+                left, removed = [], []
+                for text, units in zip(texts.to_pylist(), found.to_pylist(), strict=True):
+                    known = {(u["word"], u["digest"]): u["first"] for u in units or []}
+                    text, runs = without_runs(text, known, least_words) if text and known else (text, [])
+                    left.append(text)
+                    removed.append([dict(zip(("start", "end", "first_id"), run, strict=True)) for run in runs])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(left, pa.string()), pa.array(removed, REMOVED)], ["id", "text", "removed"])
+
+    kept = rows.join(again, "id", "left").select("id", "text", "found")
+    return kept.mapInArrow(cut, "id long, text string, removed array<struct<start: long, end: long, first_id: long>>").withColumnRenamed("id", id)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
