@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders of the tables that cut_lineage wrote in this process, by the DataFrame that reads each.
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,7 +48,17 @@ def cut_lineage(df, purpose: str = "table"):
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _staged[staged] = path
+    return staged
+
+
+def release(df) -> None:
+    """Delete the table behind a DataFrame that ``cut_lineage`` returned, once nothing reads it any more."""
+    if path := _staged.pop(df, None):
+        spark = df.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def build_session(
