@@ -16,8 +16,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from earnwise.session import cut_lineage
+from earnwise.session import cut_lineage, release
 
 # One word in so many ends a unit; a unit has at least so many words.
 SPACING, LEAST_UNIT = 6, 12
@@ -87,44 +89,48 @@ def without_runs(text: str, found: dict[tuple[int, int], int], least_words: int)
 
 
 def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row's id, its ``text`` without repeated passages, and what was ``removed``.
+    """All columns of ``docs``, ``text`` without repeated passages, and in ``removed`` what was cut out.
 
     A passage is repeated if an equal one, but for case and punctuation, stands in a document with a smaller id
     or further up in the same one. ``removed`` lists start and end in the original text and the document
-    that has the passage first. Null and empty texts stay as they are, as do rows without an id.
-    Repeated rows are one document and are cut alike. Other columns are not read.
+    that has the passage first; a column of that name in ``docs`` is replaced. Null and empty texts stay
+    as they are, as do rows without an id. Repeated rows are one document and are cut alike.
     """
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    units = cut_lineage(text_units(rows), "text-units")
+    others = [c for c in docs.columns if c not in (text, "removed")]
+    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*others).alias("row"))
+    units = cut_lineage(text_units(rows.select("id", "text")), "text-units")
     firsts = units.groupBy("digest").agg(F.min(F.struct("id", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     elsewhere = (F.col("id") != F.col("first.id")) | (F.col("word") >= F.col("first.word") + LEAST_UNIT)
     again = units.join(firsts.select("digest", "first"), "digest").filter(elsewhere)
     again = again.groupBy("id").agg(F.collect_list(F.struct("word", "digest", F.col("first.id").alias("first"))).alias("found"))
+    again = cut_lineage(again, "repeated-units")
+    release(units)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 128):
-                ids, texts, found = batch.slice(at, 128).columns
+                row, texts, found = batch.slice(at, 128).columns
                 left, removed = [], []
                 for text, units in zip(texts.to_pylist(), found.to_pylist(), strict=True):
                     known = {(u["word"], u["digest"]): u["first"] for u in units or []}
                     text, runs = without_runs(text, known, least_words) if text and known else (text, [])
                     left.append(text)
                     removed.append([dict(zip(("start", "end", "first_id"), run, strict=True)) for run in runs])
-                yield pa.RecordBatch.from_arrays([ids, pa.array(left, pa.string()), pa.array(removed, REMOVED)], ["id", "text", "removed"])
+                yield pa.RecordBatch.from_arrays([row, pa.array(left, pa.string()), pa.array(removed, REMOVED)], ["row", "text", "removed"])
 
-    kept = rows.join(again, "id", "left").select("id", "text", "found")
-    return kept.mapInArrow(cut, "id long, text string, removed array<struct<start: long, end: long, first_id: long>>").withColumnRenamed("id", id)
+    kept = rows.join(again, "id", "left").select("row", "text", "found")
+    done = kept.mapInArrow(cut, StructType([kept.schema["row"], kept.schema["text"], StructField("removed", from_arrow_type(REMOVED))]))
+    return done.select(*(F.col("text" if c == text else f"row.{c}").alias(c) for c in docs.columns if c != "removed"), "removed")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that earlier documents have."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: documents without repeated passages; those that consist of nothing else go."""
-    cut = remove_repeats(docs).filter(F.size("removed") > 0).select("doc_id", F.col("text").alias("__left")).dropDuplicates(["doc_id"])
-    rows = docs.join(cut, "doc_id", "left").filter(F.col("__left").isNull() | F.col("__left").rlike(r"\w"))
-    changed = {"text": F.coalesce("__left", "text"), "n_chars": F.when(F.col("__left").isNotNull(), F.length("__left").cast("long")).otherwise(F.col("n_chars"))}
-    return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
+    cut = remove_repeats(docs)
+    whole = F.size("removed") == 0
+    cut = cut.filter(whole | F.col("text").rlike(r"\w")).withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text").cast("long")))
+    return cut.select(*docs.columns)
