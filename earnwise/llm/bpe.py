@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnwise.llm.batches import in_small_batches
 from earnwise.llm.characters import CODE_POINTS, code_points
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Characters split at once, and slices a worker remembers.
-SLICE = 1 << 20
+SLICE = 1 << 19
 REMEMBERED = 1_000_000
 # Longer slices are not remembered.
 LONGEST_REMEMBERED = 64
@@ -282,7 +283,7 @@ def encode_texts(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "t
                 at += len(group)
 
     kind = docs.schema[id].dataType.simpleString()
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(id).alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(encoded, f"id {kind}, ids array<int>, ends array<int>").withColumnRenamed("id", id)
 
 

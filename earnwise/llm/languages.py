@@ -15,12 +15,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earnwise.llm.batches import in_small_batches
 from earnwise.llm.characters import code_points, letters
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 # Characters counted at once, which bounds the memory of very long texts.
-SLICE = 1 << 20
+SLICE = 1 << 18
 SPACE = 32
 
 
@@ -80,7 +81,7 @@ def learn_profiles(texts: DataFrame, text: str = "text", lang: str = "lang", siz
                 grams, n = gram_counts(list(rows["text"]))
                 yield pd.DataFrame({"lang": name, "gram": grams, "n": n})
 
-    labelled = texts.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
+    labelled = in_small_batches(texts).select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     totals = labelled.mapInPandas(counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return totals.withColumn("rank", F.row_number().over(by_count) - 1).filter(F.col("rank") < size).select("lang", "gram", "rank")

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earnwise.llm.batches import in_small_batches
 from earnwise.session import cut_lineage
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -93,7 +94,7 @@ def tokenize(docs: DataFrame, ranks: str, end: int = END_OF_TEXT, id: str = "doc
                 )
 
     kind = docs.schema[id].dataType.simpleString()
-    return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(tokenized, f"id {kind}, key long, n long, ids binary")
+    return in_small_batches(docs).select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(tokenized, f"id {kind}, key long, n long, ids binary")
 
 
 def places_along_curve(rows: DataFrame) -> DataFrame:

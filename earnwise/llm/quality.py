@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earnwise.llm.batches import in_small_batches
 from earnwise.session import cut_lineage
 
 WINDOW = 5
@@ -124,7 +125,7 @@ def _estimates(sums: DataFrame, consistency: float) -> DataFrame:
                 rows.append((r.cohort, r.start, mean.tolist(), upper, float(np.linalg.slogdet(scatter)[1])))
             yield pd.DataFrame(rows, columns=["cohort", "start", "mean", "precision", "spread"])
 
-    return sums.mapInPandas(solved, "cohort string, start int, mean array<double>, precision array<double>, spread double")
+    return sums.coalesce(sums.sparkSession.sparkContext.defaultParallelism).mapInPandas(solved, "cohort string, start int, mean array<double>, precision array<double>, spread double")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
     their language and source (nulls form groups of their own; small groups are judged together).
     Repeated rows are judged alike; a null text has no words. Other columns are not read.
     """
-    counted = with_statistics(docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source")))
+    counted = with_statistics(in_small_batches(docs).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = counted.select("id", F.to_json(F.struct("lang", "source")).alias("group"), F.col("statistics"), *_transformed("statistics"))
     rows = cut_lineage(rows.select("id", "group", "statistics.*", *(f"x{i}" for i in range(DIMENSIONS))), "quality-statistics").withColumn("base_failed", failed)

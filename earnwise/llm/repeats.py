@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from earnwise.llm.batches import in_small_batches
 from earnwise.session import cut_lineage, release
 
 # One word in so many ends a unit; a unit has at least so many words.
@@ -97,7 +98,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, id: str = "d
     as they are, as do rows without an id. Repeated rows are one document and are cut alike.
     """
     others = [c for c in docs.columns if c not in (text, "removed")]
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*others).alias("row"))
+    rows = in_small_batches(docs).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*others).alias("row"))
     units = cut_lineage(text_units(rows.select("id", "text")), "text-units")
     firsts = units.groupBy("digest").agg(F.min(F.struct("id", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     elsewhere = (F.col("id") != F.col("first.id")) | (F.col("word") >= F.col("first.word") + LEAST_UNIT)
