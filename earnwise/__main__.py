@@ -9,6 +9,7 @@ On a cluster, submit it with spark-submit and name a shared checkpoint folder.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from earnwise.plans import baseline, batch, ingest, models, presets, scoring
@@ -62,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; omit under spark-submit")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder, used when the cluster names none")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     if args.list:
         print("\n".join(sorted(JOBS)))
         return 0

@@ -34,7 +34,7 @@ def measure_lookups(lookup: DataFrame, group_col: str, text_col: str) -> dict[st
         lookup.groupBy(group_col)
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum(F.coalesce(F.length(text_col), F.lit(0))).alias("text_bytes"),
+            F.sum(F.coalesce(F.octet_length(text_col), F.lit(0))).alias("text_bytes"),
         )
         .collect()
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from earnwise.functions import parsing
 from earnwise.functions.recode import collapse_sentinels, recode_aliases
 from earnwise.operators import dedupe, encoding, fills, reports, rows, scaling, stats
+from earnwise.operators.columns import drop_columns
 from earnwise.schema import (
     ENCODED_COLUMNS,
     INTEGER_FEATURES,
@@ -26,7 +27,7 @@ from earnwise.schema import (
     SURVEY_FIELDS,
     TRAIN_TABLE,
 )
-from earnwise.sources.survey import read_pair, read_train, tag, tagged_union
+from earnwise.sources.survey import read_pair, read_train, table_path, tag, tagged_union
 
 # ---------------------------------------------------------------------------------------------
 # SQL helpers: the same unpivot and lookup joins for every encoding statement.
@@ -454,8 +455,8 @@ def approx_label_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_by_type_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Numeric or text kind of each feature of the parsed train table."""
-    train = read_train(spark, folder)
+    """Numeric or text kind of each feature of the parsed train table, by the types it is stored with."""
+    train = spark.read.parquet(table_path(folder, TRAIN_TABLE))
     parsed = train.withColumns(
         {"extra_income": parsing.strip_currency("extra_income"), "work_experience": parsing.to_numeric("work_experience")}
     )
@@ -594,10 +595,13 @@ FROM {_UNION_SQL}
 def drop_suffix_cast_job(spark: SparkSession, folder: str) -> DataFrame:
     """extra_income with its last three characters cut and read as a number.
 
-    Any present value that cannot be read fails the job with an error naming the column.
+    Any present value that cannot be read fails the job, before a row is returned, with an error naming
+    the column and the value.
     """
     train, score = read_pair(spark, folder)
     u = tagged_union(train.select(KEY, "extra_income"), score.select(KEY, "extra_income"))
+    if bad := u.where(parsing.suffix_cut_unreadable("extra_income")).first():
+        raise ValueError(f"cannot read column extra_income as a number: {bad['extra_income']}")
     return u.select(ORIGIN, KEY, parsing.strict_suffix_cut_number("extra_income", "extra_income").alias("extra_income"))
 
 
@@ -649,3 +653,20 @@ SELECT origin, instance,
        coalesce(degree, 'nan') || '_' || coalesce(satisfaction, 'nan') AS degree_satisfaction
 FROM {_UNION_SQL}
 """
+
+
+def drop_columns_job(spark: SparkSession, folder: str, columns: list[str] = (KEY, "wears_glasses")) -> DataFrame:
+    """Both tables without the record id and the unwanted glasses feature; a missing name is an error."""
+    train, score = read_pair(spark, folder)
+    return tag(drop_columns(train, columns), "train").unionByName(tag(drop_columns(score, columns), "score"))
+
+
+DROP_COLUMNS_SQL = f"SELECT * EXCLUDE (instance, wears_glasses) FROM {_UNION_SQL}"
+
+
+def sort_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All train rows in ascending order of instance."""
+    return rows.sort_by_key(read_train(spark, folder))
+
+
+SORT_BY_KEY_SQL = "SELECT * FROM income_train ORDER BY instance"

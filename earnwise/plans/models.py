@@ -31,6 +31,7 @@ from earnwise.plans.presets import (
     clean_holdout,
     feature_table_holdout,
     holdout_lookup,
+    save_rejects,
 )
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, ORIGIN
 from earnwise.session import scratch_folder, training_partitions
@@ -77,7 +78,7 @@ def gbt(settings: TreeSettings, label: str = LABEL) -> GBTRegressor:
 
 def _partitions(df: DataFrame, rows: int | None = None) -> int:
     """Partitions for cached model input of ``rows`` rows (counted when not given)."""
-    return training_partitions(df.sparkSession, df.count() if rows is None else rows)
+    return training_partitions(df.count() if rows is None else rows)
 
 
 @dataclass
@@ -120,11 +121,11 @@ def make_parts(split: DataFrame, feature_cols: list[str] = HOLDOUT_FEATURES, ext
         below = {c: (None if stats[c] is None else float(stats[c]) - 1.0) for c in feature_cols}
         parts = Parts(None, None, below, feature_cols)
         cols = [KEY, LABEL, "features", *extra]
-        n = training_partitions(split.sparkSession, int(stats["__rows"]))
+        n = training_partitions(int(stats["__rows"]))
         # Hashing on the key and every model column is deterministic and spreads a hot instance.
         spread_on = [KEY, LABEL, *feature_cols]
-        fit = parts.assemble(fit_rows).repartition(n, *spread_on).select(*cols).persist()
-        valid = parts.assemble(split.where(F.col("part") == "validation")).repartition(n, *spread_on).select(*cols).persist()
+        fit = parts.assemble(fit_rows).repartition(n, *spread_on).sortWithinPartitions(*spread_on).select(*cols).persist()
+        valid = parts.assemble(split.where(F.col("part") == "validation")).repartition(n, *spread_on).sortWithinPartitions(*spread_on).select(*cols).persist()
         fit.count()
         valid.count()
     finally:
@@ -279,7 +280,7 @@ def fold_maes(
 
     def one(k: int) -> tuple[int, int, int, float]:
         train = with_fold.where(F.col("fold") != k)
-        train = train.repartition(_partitions(train), KEY, LABEL).persist()
+        train = train.repartition(_partitions(train), KEY, LABEL).sortWithinPartitions(KEY, LABEL).persist()
         try:
             model = gbt(settings).fit(train)
             err = regression_errors(model.transform(with_fold.where(F.col("fold") == k)), LABEL, "prediction").first()
@@ -324,7 +325,7 @@ def depth_grid_search(
     spark = parts.fit.sparkSession
     inner = parts.fit.withColumn("__u", unit_hash(KEY, inner_seed))
     inner_fit = inner.where(F.col("__u") >= F.lit(inner_fraction)).drop("__u")
-    inner_fit = inner_fit.repartition(_partitions(inner_fit), KEY, LABEL).persist()
+    inner_fit = inner_fit.repartition(_partitions(inner_fit), KEY, LABEL).sortWithinPartitions(KEY, LABEL).persist()
     inner_val = inner.where(F.col("__u") < F.lit(inner_fraction)).drop("__u").persist()
     candidates = grid.orderBy("candidate").collect()
 
@@ -464,8 +465,7 @@ def holdout_answers(
     cleaned = clean_holdout(train, score)
     log.info("holdout: train rows %s", cleaned.report)
     if cleaned.rejects is not None:
-        for r in cleaned.rejects.orderBy(F.desc("n"), "value").take(20):
-            log.info("holdout: unreadable extra_income %r in %d %s rows", r["value"], r["n"], r[ORIGIN])
+        save_rejects(cleaned.rejects, scratch_folder(spark, "unreadable-amounts"))
     feats = feature_table_holdout(cleaned.rows)
     parts = make_parts(split_labelled(feats))
     es = fit_with_early_stopping(parts, settings, patience)

@@ -244,11 +244,16 @@ def clean_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
     train, score = read_pair(spark, folder)
     cleaned = clean_holdout(train, score)
     log.info("holdout: %s", cleaned.report)
-    for r in cleaned.rejects.orderBy(F.desc("n"), "value").take(20):
-        log.info("holdout: unreadable extra_income %r in %d %s rows", r["value"], r["n"], r[ORIGIN])
+    save_rejects(cleaned.rejects, scratch_folder(spark, "unreadable-amounts"))
     return cleaned.rows
 
 
+def save_rejects(rejects: DataFrame, path: str) -> None:
+    """Write every unreadable extra_income value, with the number of rows that hold it, and say where."""
+    rejects.write.parquet(path)
+    log.warning("holdout: unreadable extra_income values are listed in %s", path)
+
+
 def feature_table_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
     """holdout feature table: encoded, unscaled features and the raw label."""
     train, score = read_pair(spark, folder)

@@ -100,30 +100,15 @@ def build_session(
     return spark
 
 
-def spread(df, *keys: str):
-    """Give ``df`` at least the cluster's default parallelism in partitions.
-
-    A large table already scans as many partitions and is returned unchanged. A small table stored
-    as one or two large blocks would otherwise run every per-row step in one or two tasks; it is
-    hash-partitioned on ``keys`` (so a later grouping on them reuses the partitioning) or spread
-    round-robin.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
-# Bytes aimed at per partition of cached training data, and a per-row estimate for assembled rows.
-TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
-TRAINING_ROW_BYTES = 256
+# Rows for each partition of cached training data: few while the data are small, and never more than fit
+# in memory (about 128 MB of assembled rows).
+SMALL_TRAINING_PARTITION, LARGE_TRAINING_PARTITION = 25_000, 500_000
 
 
-def training_partitions(spark, rows: int) -> int:
-    """Partitions for cached model input: one task per core, more when partitions would pass ~128 MB.
+def training_partitions(rows: int) -> int:
+    """Partitions for cached model input, by the number of rows alone.
 
-    Tree learners run a few jobs per tree level, so extra small partitions cost scheduling time
-    on every level; partitions too large would not fit in executor memory.
+    Tree learners run a few jobs per tree level, so many small partitions cost time on every level. The
+    number of cores plays no part, so a model comes out the same on any cluster.
     """
-    by_size = -(-rows * TRAINING_ROW_BYTES // TRAINING_PARTITION_BYTES)
-    return max(spark.sparkContext.defaultParallelism, int(by_size))
+    return max(1, min(-(-rows // SMALL_TRAINING_PARTITION), 1000), -(-rows // LARGE_TRAINING_PARTITION))

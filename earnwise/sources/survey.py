@@ -1,9 +1,8 @@
 """Readers for the survey tables stored as Parquet.
 
 Tables are read with an explicit schema, so a file with a drifted type fails at the scan instead of
-deep inside a job, and Spark prunes columns and pushes filters into the Parquet reader. A table
-that scans as fewer partitions than the cluster's parallelism (a small table stored as one block)
-is hash-partitioned on its key; a large table is read as it is stored.
+deep inside a job, and Spark prunes columns and pushes filters into the Parquet reader. Tables are
+read as they are stored, without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,14 +13,12 @@ from pyspark.sql import types as T
 
 from earnwise.schema import (
     GRID_TABLE,
-    KEY,
     LINES_TABLE,
     ORIGIN,
     SCORE_TABLE,
     SURVEY_SCHEMA,
     TRAIN_TABLE,
 )
-from earnwise.session import spread
 
 LINES_SCHEMA = T.StructType(
     [
@@ -46,18 +43,17 @@ def table_path(folder: str, name: str) -> str:
 
 def read_train(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled survey rows."""
-    return spread(spark.read.schema(SURVEY_SCHEMA).parquet(table_path(folder, TRAIN_TABLE)), KEY)
+    return spark.read.schema(SURVEY_SCHEMA).parquet(table_path(folder, TRAIN_TABLE))
 
 
 def read_score(spark: SparkSession, folder: str) -> DataFrame:
     """Survey rows whose income is to be predicted."""
-    return spread(spark.read.schema(SURVEY_SCHEMA).parquet(table_path(folder, SCORE_TABLE)), KEY)
+    return spark.read.schema(SURVEY_SCHEMA).parquet(table_path(folder, SCORE_TABLE))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw survey file lines: (file_name, line_no, line); a file's lines stay in one partition
-    when a small table is spread."""
-    return spread(spark.read.schema(LINES_SCHEMA).parquet(table_path(folder, LINES_TABLE)), "file_name")
+    """Raw survey file lines: (file_name, line_no, line)."""
+    return spark.read.schema(LINES_SCHEMA).parquet(table_path(folder, LINES_TABLE))
 
 
 def read_grid(spark: SparkSession, folder: str) -> DataFrame:

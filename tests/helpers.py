@@ -53,7 +53,7 @@ def _rows(pdf):
 
 
 def _key(r):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in r)
+    return tuple((0, "") if v is None else (1, round(float(v), 6) if isinstance(v, int | float) else str(v)) for v in r)
 
 
 def same_rows(spark_pdf, other_pdf, rel=1e-9) -> str | None:

@@ -117,3 +117,14 @@ def test_subsampled_boosting_repeats_with_the_same_seed(spark, small):
     a = {r.instance: r.prediction for r in models.subsampled_boosting(parts, settings).collect()}
     b = {r.instance: r.prediction for r in models.subsampled_boosting(parts, settings).collect()}
     assert a == b
+
+
+def test_predictions_do_not_depend_on_row_order(spark, data_dir):
+    train, score = read_pair(spark, os.path.join(data_dir, "sf0.01"))
+    split = models.split_labelled(models.feature_table_holdout(models.clean_holdout(train, score).rows)).persist()
+    found = []
+    for rows in (split, split.repartition(5).orderBy(F.rand(3))):
+        parts = models.make_parts(rows)
+        assert parts.fit.count() > 10_000
+        found.append({(r.instance, r.income): r.prediction for r in models.gbt_validation_predict(parts, models.TreeSettings(rounds=3, depth=4)).collect()})
+    assert found[0] == found[1]

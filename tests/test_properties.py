@@ -3,6 +3,7 @@
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from earnwise.plans import batch, ingest, models, presets, scoring
@@ -116,3 +117,8 @@ def test_command_line_writes_a_job_result(spark, small, tmp_path):
     out = str(tmp_path / "group_mean")
     assert main(["group_mean", small, out]) == 0
     assert spark.read.parquet(out).count() == batch.group_mean_job(spark, small).count()
+
+
+def test_suffix_cast_fails_before_any_row_is_returned(spark, small):
+    with pytest.raises(ValueError, match="extra_income"):
+        batch.drop_suffix_cast_job(spark, small)
