@@ -12,7 +12,7 @@ import argparse
 import logging
 import sys
 
-from earnwise.plans import baseline, batch, ingest, models, presets, scoring
+from earnwise.plans import baseline, batch, ingest, models, presets, reports, scoring
 from earnwise.session import build_session
 
 JOBS = {
@@ -36,6 +36,10 @@ JOBS = {
     "approx_label_quantiles": batch.approx_label_quantiles_job,
     "unseen_category_report": batch.unseen_category_report_job,
     "category_drift": batch.category_drift_job,
+    "category_spellings": reports.category_spellings_job,
+    "encoding_stability": reports.encoding_stability_job,
+    "feature_drift_by_month": reports.feature_drift_by_month_job,
+    "late_arrival_report": reports.late_arrival_report_job,
     "sentinel_census": batch.sentinel_census_job,
     "clean_log_target": presets.clean_log_target_job,
     "feature_table_log_target": presets.feature_table_log_target_job,

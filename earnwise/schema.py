@@ -128,3 +128,4 @@ TRAIN_TABLE = "income_train"
 SCORE_TABLE = "income_score"
 LINES_TABLE = "income_lines"
 GRID_TABLE = "search_grid"
+INTERVIEWS_TABLE = "interviews"

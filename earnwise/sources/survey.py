@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from earnwise.schema import (
     GRID_TABLE,
+    INTERVIEWS_TABLE,
     LINES_TABLE,
     ORIGIN,
     SCORE_TABLE,
@@ -28,6 +29,10 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
+INTERVIEWS_SCHEMA = T.StructType(
+    [T.StructField("instance", T.LongType()), T.StructField("interviewed_at", T.TimestampType())]
+)
+
 GRID_SCHEMA = T.StructType(
     [
         T.StructField("candidate", T.LongType()),
@@ -56,6 +61,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(table_path(folder, LINES_TABLE))
 
 
+def read_interviews(spark: SparkSession, folder: str) -> DataFrame:
+    """When each person was interviewed: (instance, interviewed_at), one row per instance."""
+    return spark.read.schema(INTERVIEWS_SCHEMA).parquet(table_path(folder, INTERVIEWS_TABLE))
+
+
 def read_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Tuning candidates: (candidate, depth, learning_rate)."""
     return spark.read.schema(GRID_SCHEMA).parquet(table_path(folder, GRID_TABLE))

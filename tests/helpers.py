@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 
@@ -42,6 +42,8 @@ def _norm(v):
         return tuple(v.tolist())
     if isinstance(v, list):
         return tuple(v)
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
