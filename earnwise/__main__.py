@@ -12,7 +12,7 @@ import argparse
 import logging
 import sys
 
-from earnwise.plans import baseline, batch, ingest, models, presets, reports, scoring
+from earnwise.plans import baseline, batch, diagnostics, ingest, models, presets, reports, scoring
 from earnwise.session import build_session
 
 JOBS = {
@@ -54,6 +54,10 @@ JOBS = {
     "model_compare": models.model_compare_job,
     "depth_grid_search": models.depth_grid_search_job,
     "learning_curve": models.learning_curve_job,
+    "csv_to_predictions": ingest.csv_to_predictions_job,
+    "error_by_category": diagnostics.error_by_category_job,
+    "feature_importance": diagnostics.feature_importance_job,
+    "month_ahead_backtest": diagnostics.month_ahead_backtest_job,
     "cross_validate": models.cross_validate_job,
 }
 

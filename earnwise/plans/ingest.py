@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earnwise.functions.parsing import NUMBER_PATTERN, WHOLE_PATTERN
-from earnwise.schema import MISSING_TOKENS, SOURCE_COLUMNS, SOURCE_HEADER
-from earnwise.session import scratch_folder
+from earnwise.plans.models import TRIAL_PATIENCE, TreeSettings, holdout_predict
+from earnwise.schema import KEY, MISSING_TOKENS, SOURCE_COLUMNS, SOURCE_HEADER
+from earnwise.session import cut_lineage, scratch_folder
+from earnwise.sources import csv_sink
 from earnwise.sources.csv_lines import (
     DECIMAL_FIELDS,
     WHOLE_FIELDS,
@@ -36,6 +39,25 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
     return read_accepted(spark, output)
 
 
+def csv_to_predictions_job(
+    spark: SparkSession, folder: str, output: str | None = None, settings: TreeSettings = TreeSettings(),
+    patience: int = TRIAL_PATIENCE,
+) -> DataFrame:
+    """From raw survey lines to a predicted income for every readable line of the score files.
+
+    ``output`` receives the typed and the quarantined lines (``lines``) and the answer file (``answers``).
+    Lines are told apart by file and line number, so repeated persons and lines without an instance are
+    each predicted.
+    """
+    output = output or scratch_folder(spark, "line-predictions")
+    lines = csv_ingest_job(spark, folder, f"{output}/lines")
+    train, score = (lines.where(F.col("kind") == kind) for kind in ("train", "score"))
+    place = ["file_name", "line_no"]
+    predicted = cut_lineage(holdout_predict(train, score, settings, patience, place), "line-predictions")
+    csv_sink.write_answers(predicted, KEY, "prediction", f"{output}/answers")
+    return predicted.select(*place, KEY, F.col("prediction").alias("income"))
+
+
 def _header_check_sql() -> str:
     expected = "[" + ", ".join("'" + h.replace("'", "''") + "'" for h in SOURCE_HEADER) + "]"
     return f"""

@@ -50,17 +50,22 @@ NODE_STATS_MB = 1024
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosted-tree settings. The full setting is 3000 rounds at depth 10; the defaults here are
-    small so a run takes seconds, and every job takes them as parameters."""
+    """Boosted-tree settings, by default the full ones."""
 
-    rounds: int = 20
-    depth: int = 5
+    rounds: int = 3000
+    depth: int = 10
     rate: float = 0.1
     seed: int = 23
     max_bins: int = 32
     subsample: float = 1.0
 
 
+# A short trial fit; the jobs over a folder take it unless they are given other settings.
+TRIAL = TreeSettings(rounds=20, depth=5)
+PATIENCE = 100
+TRIAL_PATIENCE = 10
+
+
 def gbt(settings: TreeSettings, label: str = LABEL) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features",
@@ -134,14 +139,14 @@ def make_parts(split: DataFrame, feature_cols: list[str] = HOLDOUT_FEATURES, ext
     return parts
 
 
-def holdout_split(spark: SparkSession, folder: str, carry_profession: bool = False) -> DataFrame:
-    """Labelled train rows of the holdout feature table, with their fit/validation part."""
+def holdout_split(spark: SparkSession, folder: str, carry: list[str] = ()) -> DataFrame:
+    """Labelled train rows of the holdout feature table, with their fit/validation part.
+
+    The clean text of the columns in ``carry`` is kept beside the features as ``<column>_text``.
+    """
     train, score = read_pair(spark, folder)
-    cleaned = clean_holdout(train, score).rows
-    if carry_profession:
-        cleaned = cleaned.withColumn("profession_text", F.col("profession"))
-    feats = feature_table_holdout_with(cleaned, ["profession_text"] if carry_profession else [])
-    return split_labelled(feats)
+    cleaned = clean_holdout(train, score).rows.withColumns({f"{c}_text": F.col(c) for c in carry})
+    return split_labelled(feature_table_holdout_with(cleaned, [f"{c}_text" for c in carry]))
 
 
 def feature_table_holdout_with(cleaned: DataFrame, carry: list[str]) -> DataFrame:
@@ -155,9 +160,8 @@ def feature_table_holdout_with(cleaned: DataFrame, carry: list[str]) -> DataFram
     )
 
 
-def holdout_parts(spark: SparkSession, folder: str, carry_profession: bool = False) -> Parts:
-    extra = ["profession_text"] if carry_profession else []
-    return make_parts(holdout_split(spark, folder, carry_profession), extra=extra)
+def holdout_parts(spark: SparkSession, folder: str, carry: list[str] = ()) -> Parts:
+    return make_parts(holdout_split(spark, folder, carry), extra=[f"{c}_text" for c in carry])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -189,7 +193,7 @@ def forest_validation_predict(parts: Parts, settings: TreeSettings = TreeSetting
     return model.transform(parts.validation).select(KEY, LABEL, "prediction")
 
 
-SUBSAMPLED = TreeSettings(rounds=20, depth=5, rate=0.1, seed=11, subsample=0.8)
+SUBSAMPLED = TreeSettings(seed=11, subsample=0.8)
 
 
 def subsampled_boosting(parts: Parts, settings: TreeSettings = SUBSAMPLED) -> DataFrame:
@@ -238,25 +242,37 @@ def learning_curve(parts: Parts, settings: TreeSettings = TreeSettings(), period
 
 @dataclass
 class EarlyStop:
+    """Where the patience rule stopped, the model up to the best round, and the limit of the last fit."""
+
     rounds_grown: int
     best_round: int
     best_validation_mae: float
     stopped_early: bool
     model: object
+    last_limit: int
 
 
-def fit_with_early_stopping(parts: Parts, settings: TreeSettings, patience: int, label: str = LABEL) -> EarlyStop:
-    """Grow up to ``settings.rounds`` trees, apply the patience rule to the validation MAE after
-    each round, and keep the model of trees 0..best (refitted with best + 1 rounds, which grows
-    the same trees)."""
-    full = gbt(settings, label).fit(parts.fit)
-    curve = [float(v) for v in full.evaluateEachIteration(parts.validation, "absolute")]
-    grown, best, stopped = patience_stop(curve, patience)
-    kept = full if best + 1 == settings.rounds else gbt(replace(settings, rounds=best + 1), label).fit(parts.fit)
-    return EarlyStop(grown, best, curve[best], stopped, kept)
+def fit_with_early_stopping(parts: Parts, settings: TreeSettings, patience: int = PATIENCE, label: str = LABEL) -> EarlyStop:
+    """Grow trees until the validation MAE has not improved for ``patience`` rounds, at most
+    ``settings.rounds``, and keep the model of trees 0..best.
 
-
-def early_stopping(parts: Parts, settings: TreeSettings, patience: int) -> DataFrame:
+    MLlib cannot resume a boosted model, but a longer fit begins with the same trees. So the limit
+    starts at twice the patience and doubles until the rule stops within it: the trees grown in all
+    stay within a few times those needed, however high the limit is.
+    """
+    limit = min(settings.rounds, 2 * patience)
+    while True:
+        model = gbt(replace(settings, rounds=limit), label).fit(parts.fit)
+        curve = [float(v) for v in model.evaluateEachIteration(parts.validation, "absolute")]
+        grown, best, stopped = patience_stop(curve, patience)
+        if stopped or limit == settings.rounds:
+            break
+        limit = min(settings.rounds, 2 * limit)
+    kept = model if best + 1 == limit else gbt(replace(settings, rounds=best + 1), label).fit(parts.fit)
+    return EarlyStop(grown, best, curve[best], stopped, kept, limit)
+
+
+def early_stopping(parts: Parts, settings: TreeSettings = TreeSettings(), patience: int = PATIENCE) -> DataFrame:
     es = fit_with_early_stopping(parts, settings, patience)
     return parts.fit.sparkSession.createDataFrame(
         [(es.rounds_grown, es.best_round, es.best_round + 1, es.best_validation_mae, es.stopped_early)],
@@ -313,7 +329,7 @@ def cross_validate(parts: Parts, settings: TreeSettings = TreeSettings(), folds:
 
 
 def depth_grid_search(
-    parts: Parts, grid: DataFrame, rounds: int = 3, inner_fraction: float = 0.2, inner_seed: int = 0,
+    parts: Parts, grid: DataFrame, rounds: int = TreeSettings.rounds, inner_fraction: float = 0.2, inner_seed: int = 0,
     save_to: str | None = None, parallelism: int = 3,
 ) -> DataFrame:
     """Rank the grid's candidates by MAE on an inner 80/20 split of the fit part, cross-validate
@@ -436,12 +452,15 @@ def holdout_job(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    settings: TreeSettings = TreeSettings(rounds=40),
-    patience: int = 10,
+    settings: TreeSettings = TreeSettings(),
+    patience: int = TRIAL_PATIENCE,
     single_file: bool = False,
 ) -> DataFrame:
     """Clean, encode, split, fit with early stopping, predict every score row and write the answer
-    file keyed by source instance. Returns the file read back as ``(instance, income)``."""
+    file keyed by source instance. Returns the file read back as ``(instance, income)``.
+
+    The trees have full depth and growth ends when ten rounds bring nothing; pass a patience of 100 for
+    a final model."""
     train, score = read_pair(spark, folder)
     output = output or scratch_folder(spark, "holdout-answers")
     return holdout_answers(train, score, output, settings, patience, single_file)
@@ -449,7 +468,7 @@ def holdout_job(
 
 def holdout_csv_job(
     spark: SparkSession, train_csv: str, score_csv: str, output: str,
-    settings: TreeSettings = TreeSettings(rounds=40), patience: int = 10, single_file: bool = False,
+    settings: TreeSettings = TreeSettings(), patience: int = PATIENCE, single_file: bool = False,
 ) -> DataFrame:
     """The holdout job from survey CSV files to the answer CSV."""
     train, score = read_survey_csv(spark, train_csv), read_survey_csv(spark, score_csv)
@@ -457,16 +476,29 @@ def holdout_csv_job(
 
 
 def holdout_answers(
-    train: DataFrame, score: DataFrame, output: str, settings: TreeSettings = TreeSettings(rounds=40),
-    patience: int = 10, single_file: bool = False,
+    train: DataFrame, score: DataFrame, output: str, settings: TreeSettings = TreeSettings(),
+    patience: int = PATIENCE, single_file: bool = False,
 ) -> DataFrame:
     """The holdout job on two frames; the answer file goes to ``output`` and is read back."""
+    predicted = holdout_predict(train, score, settings, patience)
+    csv_sink.write_answers(predicted, KEY, "prediction", output, single_file)
+    return csv_sink.read_answers(train.sparkSession, output, "instance", "income")
+
+
+def holdout_predict(
+    train: DataFrame, score: DataFrame, settings: TreeSettings = TreeSettings(), patience: int = PATIENCE,
+    carry: list[str] = (),
+) -> DataFrame:
+    """Fit on ``train`` with early stopping; the key, the columns in ``carry`` and the prediction of
+    every row of ``score``. Fails when no train row has an income."""
     spark = train.sparkSession
-    cleaned = clean_holdout(train, score)
+    if train.where(F.col(LABEL).isNotNull()).isEmpty():
+        raise ValueError("no train row has an income, so there is nothing to fit")
+    cleaned = clean_holdout(train, score, carry)
     log.info("holdout: train rows %s", cleaned.report)
     if cleaned.rejects is not None:
         save_rejects(cleaned.rejects, scratch_folder(spark, "unreadable-amounts"))
-    feats = feature_table_holdout(cleaned.rows)
+    feats = feature_table_holdout_with(cleaned.rows, carry)
     parts = make_parts(split_labelled(feats))
     es = fit_with_early_stopping(parts, settings, patience)
     log.info(
@@ -477,55 +509,62 @@ def holdout_answers(
     mse = es.model.evaluateEachIteration(parts.validation, "squared")
     for i in range(0, len(mae), CURVE_PERIOD):
         log.info("holdout validation round %d: MAE %.2f RMSE %.2f", i, mae[i], math.sqrt(mse[i]))
-    scored = es.model.transform(parts.assemble(feats.where(F.col(ORIGIN) == "score"))).select(KEY, "prediction")
-    csv_sink.write_answers(scored, KEY, "prediction", output, single_file)
     parts.release()
-    return csv_sink.read_answers(spark, output, "instance", "income")
+    return es.model.transform(parts.assemble(feats.where(F.col(ORIGIN) == "score"))).select(KEY, *carry, "prediction")
 
 
 # ---------------------------------------------------------------------------------------------
-# Jobs over a folder of survey tables.
+# Jobs over a folder of survey tables. Their default is a short trial fit; pass ``TreeSettings()`` for a full one.
 
 
-def gbt_validation_predict_job(spark: SparkSession, folder: str) -> DataFrame:
-    return gbt_validation_predict(holdout_parts(spark, folder))
+def gbt_validation_predict_job(spark: SparkSession, folder: str, settings: TreeSettings = TRIAL) -> DataFrame:
+    return gbt_validation_predict(holdout_parts(spark, folder), settings)
 
 
-def forest_validation_predict_job(spark: SparkSession, folder: str) -> DataFrame:
-    return forest_validation_predict(holdout_parts(spark, folder))
+def forest_validation_predict_job(spark: SparkSession, folder: str, settings: TreeSettings = TRIAL) -> DataFrame:
+    return forest_validation_predict(holdout_parts(spark, folder), settings)
 
 
-def subsampled_boosting_job(spark: SparkSession, folder: str) -> DataFrame:
-    return subsampled_boosting(holdout_parts(spark, folder))
-
+def subsampled_boosting_job(
+    spark: SparkSession, folder: str, settings: TreeSettings = replace(SUBSAMPLED, rounds=TRIAL.rounds, depth=TRIAL.depth)
+) -> DataFrame:
+    return subsampled_boosting(holdout_parts(spark, folder), settings)
 
-def learning_curve_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Learning curve of one fit grown past the first logging period (76 rounds, depth 4)."""
-    return learning_curve(holdout_parts(spark, folder), TreeSettings(rounds=CURVE_PERIOD + 1, depth=4))
 
+def learning_curve_job(
+    spark: SparkSession, folder: str, settings: TreeSettings = replace(TRIAL, rounds=CURVE_PERIOD + 1)
+) -> DataFrame:
+    """Learning curve of one fit grown past the first logging period."""
+    return learning_curve(holdout_parts(spark, folder), settings)
 
-def early_stopping_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Early stopping with a 60-round limit and a patience of 10 rounds."""
-    return early_stopping(holdout_parts(spark, folder), TreeSettings(rounds=60), patience=10)
 
+def early_stopping_job(
+    spark: SparkSession, folder: str, settings: TreeSettings = replace(TRIAL, rounds=TreeSettings.rounds),
+    patience: int = TRIAL_PATIENCE,
+) -> DataFrame:
+    """Where boosting stops, and its best round, with up to 3000 rounds."""
+    return early_stopping(holdout_parts(spark, folder), settings, patience)
 
-def cross_validate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cross_validate(holdout_parts(spark, folder))
 
+def cross_validate_job(spark: SparkSession, folder: str, settings: TreeSettings = TRIAL) -> DataFrame:
+    return cross_validate(holdout_parts(spark, folder), settings)
 
-def depth_grid_search_job(spark: SparkSession, folder: str) -> DataFrame:
-    parts = holdout_parts(spark, folder)
-    return depth_grid_search(parts, read_grid(spark, folder), save_to=scratch_folder(spark, "grid-winner"))
 
+def depth_grid_search_job(spark: SparkSession, folder: str, rounds: int = 3, save_to: str | None = None) -> DataFrame:
+    """Ranks the stored tuning candidates; the winner, refitted, is saved to ``save_to``."""
+    save_to = save_to or scratch_folder(spark, "grid-winner")
+    ranked = depth_grid_search(holdout_parts(spark, folder), read_grid(spark, folder), rounds, save_to=save_to)
+    log.info("depth grid: the winning model is saved in %s", save_to)
+    return ranked
 
-def model_compare_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_compare(holdout_parts(spark, folder, carry_profession=True))
 
+def model_compare_job(spark: SparkSession, folder: str, settings: TreeSettings = TRIAL) -> DataFrame:
+    return model_compare(holdout_parts(spark, folder, ["profession"]), settings)
 
-def leakage_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    return leakage_check(spark, folder)
 
+def leakage_check_job(spark: SparkSession, folder: str, settings: TreeSettings = TRIAL) -> DataFrame:
+    return leakage_check(spark, folder, settings)
 
-def log_vs_raw_label_job(spark: SparkSession, folder: str) -> DataFrame:
-    return log_vs_raw_label(holdout_parts(spark, folder))
 
+def log_vs_raw_label_job(spark: SparkSession, folder: str, settings: TreeSettings = TRIAL) -> DataFrame:
+    return log_vs_raw_label(holdout_parts(spark, folder), settings)

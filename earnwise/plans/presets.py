@@ -148,14 +148,15 @@ def feature_table_log_target(cleaned: DataFrame, stats: LogTargetStats | None =
 # holdout preset.
 
 
-def clean_holdout(train: DataFrame, score: DataFrame) -> Cleaned:
+def clean_holdout(train: DataFrame, score: DataFrame, carry: list[str] = ()) -> Cleaned:
     """Both tables cleaned by the holdout preset.
 
     Train rows are reduced to one per group of copies. year_of_record and degree take their own
     table's mode, satisfaction the train mode in both tables, profession ``unknownP``; hair colour
     and gender junk collapse, a missing score gender becomes ``unknownG`` and a missing score
     country the score mode. The amount loses its last three characters and is read as a number;
-    values that cannot be read become null and are listed in ``rejects``.
+    values that cannot be read become null and are listed in ``rejects``. Columns of ``score`` named in
+    ``carry`` are kept (null in train rows).
     """
     # The kept rows feed the report, the modes, the lookups and the final rows: materialise them once.
     groups = cut_lineage(dedupe.copy_groups(train), "copy-groups")
@@ -180,20 +181,20 @@ def clean_holdout(train: DataFrame, score: DataFrame) -> Cleaned:
         )
 
     t = common(select_columns(kept, HOLDOUT_COLUMNS), t_modes)
-    s = common(select_columns(score, HOLDOUT_COLUMNS), s_modes).withColumns(
+    s = common(select_columns(score, [*HOLDOUT_COLUMNS, *carry]), s_modes).withColumns(
         {
             "gender": F.coalesce(F.col("gender"), F.lit("unknownG")),
             "country": F.coalesce(F.col("country"), F.lit(s_modes["country"]).cast("string")),
         }
     )
-    both = tag(t, "train").unionByName(tag(s, "score"))
+    both = tag(t, "train").unionByName(tag(s, "score"), allowMissingColumns=True)
     rejects = (
         both.where(parsing.suffix_cut_unreadable("extra_income_raw"))
         .groupBy(ORIGIN, F.col("extra_income_raw").alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     report = {"rows_before": rows_before, "duplicates": rows_before - rows_after, "rows_after": rows_after}
-    return Cleaned(both.select(ORIGIN, *HOLDOUT_COLUMNS), report, rejects)
+    return Cleaned(both.select(ORIGIN, *HOLDOUT_COLUMNS, *carry), report, rejects)
 
 
 def holdout_lookup(clean_train: DataFrame) -> encoding.Lookup:
