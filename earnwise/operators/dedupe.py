@@ -6,8 +6,8 @@ Two rules are used:
 * ``distinct_rows`` keeps one row per group of copies. Copies are compared on the fifteen source
   columns other than instance and wears_glasses, and the smallest instance survives.
 
-Both are single aggregations. Partial aggregation before the shuffle collapses a hot key or a large
-group of copies to one row per task, so no task receives a third of the table.
+Both rest on one aggregation, of the keys or of the rows. Partial aggregation before the shuffle collapses
+a hot key or a large group of copies to one row per task, so no task receives a third of the table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnwise.operators.joins import maybe_broadcast, measure_lookups
 from earnwise.schema import KEY, SURVEY_COLUMNS
+from earnwise.session import cut_lineage
 
 # Columns that decide whether two train rows are copies (instance, glasses and load time excluded).
 COPY_COLUMNS = [c for c in SURVEY_COLUMNS if c not in (KEY, "wears_glasses", "received_at")]
@@ -24,27 +26,27 @@ COPY_COLUMNS = [c for c in SURVEY_COLUMNS if c not in (KEY, "wears_glasses", "re
 def drop_repeated_keys(df: DataFrame, key: str = KEY) -> DataFrame:
     """Rows of keys that occur exactly once, columns unchanged; no row of a repeated key survives.
 
-    One aggregation per key counts the rows and carries one of them along; a key counted once
-    carries its only row.
+    Only the keys are counted and shuffled. The repeated ones are few, so the rows usually meet them in a
+    broadcast join and stay where they are.
     """
-    return unique_key_rows(key_groups(df, key), key)
+    return without_keys(df, repeated_keys(df, key), key)
 
 
-def key_groups(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Per key: ``__rows`` (how many rows carry it) and ``__row`` (one of them, as a struct)."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), F.any_value(F.struct(*others)).alias("__row"))
+def repeated_keys(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Every key that occurs more than once, with its number of ``rows``, materialised."""
+    return cut_lineage(df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1), "repeated-keys")
 
 
-def unique_key_rows(groups: DataFrame, key: str = KEY) -> DataFrame:
-    """The rows of keys counted once, from :func:`key_groups` output."""
-    others = groups.schema["__row"].dataType.names
-    return groups.where(F.col("__rows") == 1).select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
+def repeated_rows(repeated: DataFrame) -> int:
+    """Rows of repeated keys, from :func:`repeated_keys` output."""
+    return int(repeated.agg(F.sum("rows")).first()[0] or 0)
 
 
-def repeated_rows(groups: DataFrame) -> int:
-    """Rows of keys counted more than once, from :func:`key_groups` output."""
-    return int(groups.agg(F.sum(F.when(F.col("__rows") > 1, F.col("__rows")).otherwise(F.lit(0)))).first()[0] or 0)
+def without_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows of ``df`` whose key (null equal to null) is not in ``keys``, which is broadcast if small enough."""
+    size = measure_lookups(keys.select(F.lit("all").alias("g"), F.col(key).cast("string").alias("t")), "g", "t")
+    listed = maybe_broadcast(keys.select(F.col(key).alias("__key")), size.get("all"))
+    return df.join(listed, df[key].eqNullSafe(listed["__key"]), "left_anti")
 
 
 def copy_groups(df: DataFrame, columns: list[str] = COPY_COLUMNS, key: str = KEY) -> DataFrame:

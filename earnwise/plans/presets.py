@@ -79,11 +79,9 @@ def clean_log_target_rows(df: DataFrame) -> DataFrame:
 
 def clean_log_target(train: DataFrame, score: DataFrame) -> Cleaned:
     """Both tables cleaned by the log_target preset; the report counts rows of repeated keys."""
-    # The per-key groups feed the count of removed rows and the kept rows, which in turn feed the
-    # lookups, the moments and the final rows: materialise them once.
-    groups = cut_lineage(dedupe.key_groups(train), "key-groups")
-    removed = dedupe.repeated_rows(groups)
-    kept = dedupe.unique_key_rows(groups)
+    repeated = dedupe.repeated_keys(train)
+    removed = dedupe.repeated_rows(repeated)
+    kept = dedupe.without_keys(train, repeated)
     both = tag(select_columns(kept, SOURCE_COLUMNS), "train").unionByName(
         tag(select_columns(score, SOURCE_COLUMNS), "score")
     )

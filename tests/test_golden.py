@@ -30,7 +30,7 @@ def test_repeated_keys_drop_every_copy(spark):
     kept = dedupe.drop_repeated_keys(df)
     assert sorted(r.instance for r in kept.collect()) == [1, 3]
     assert kept.columns == df.columns
-    assert dedupe.repeated_rows(dedupe.key_groups(df)) == 4
+    assert dedupe.repeated_rows(dedupe.repeated_keys(df)) == 4
     again = dedupe.drop_repeated_keys(kept)
     assert sorted(r.instance for r in again.collect()) == [1, 3]
 

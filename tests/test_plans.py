@@ -40,12 +40,20 @@ def test_aggregations_combine_before_the_shuffle(spark, small):
     from earnwise.operators import dedupe
 
     stored = spark.read.schema(SURVEY_SCHEMA).parquet(table_path(small, TRAIN_TABLE))
-    for df in (encoding.group_mean(stored), dedupe.distinct_rows(stored), dedupe.drop_repeated_keys(stored)):
+    for df in (encoding.group_mean(stored), dedupe.distinct_rows(stored)):
         plan = _plan(df)
         assert "partial_" in plan, plan
         assert "Window" not in plan
 
 
+def test_rows_stay_in_place_when_repeated_keys_are_dropped(spark, small):
+    from earnwise.operators import dedupe
+
+    plan = _plan(dedupe.drop_repeated_keys(read_train(spark, small)))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "Exchange hashpartitioning" not in plan and "Aggregate" not in plan and "Window" not in plan
+
+
 def test_broadcast_only_within_the_measured_bound(spark):
     from earnwise.operators.joins import LookupSize, maybe_broadcast, measure_lookups
 
