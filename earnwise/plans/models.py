@@ -260,7 +260,7 @@ def fit_with_early_stopping(parts: Parts, settings: TreeSettings, patience: int
     starts at twice the patience and doubles until the rule stops within it: the trees grown in all
     stay within a few times those needed, however high the limit is.
     """
-    limit = min(settings.rounds, 2 * patience)
+    limit = min(settings.rounds, 2 * max(patience, 1))
     while True:
         model = gbt(replace(settings, rounds=limit), label).fit(parts.fit)
         curve = [float(v) for v in model.evaluateEachIteration(parts.validation, "absolute")]
