@@ -134,6 +134,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: r["class_id"] for r in classes} == roots
 
 
+def test_copies_with_edits_of_their_own_join_the_original(spark):
+    original = prose(60, 200)
+    texts = [(0, " ".join(prose(61, 200))), (150, " ".join(original))]
+    for i in [*range(1, 150), *range(151, 400)]:
+        r, words = random.Random(i), list(original)
+        for at in (r.randint(5, 60), r.randint(70, 120), r.randint(130, 190)):
+            words[at] = f"edit{i}at{at}"
+        texts.append((i, " ".join(words)))
+    classes = neardups.duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in classes} == {i: min(i, 1) for i in range(400)}
+
+
 def test_links_form_chains(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(1, 40)] + [(100, 90), (90, 95)], "a long, b long")
     assert {(r["id"], r["root"]) for r in neardups.components(links).collect()} == {(i, 1) for i in range(2, 41)} | {(100, 90), (95, 90)}
