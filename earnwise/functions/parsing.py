@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with at most one decimal point (at least one
 # digit), optional exponent. Guards the cast so that forms a cast would also accept, such as
 # "1d", "nan", "inf" or "1_000", are treated as junk.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # A whole number: optional sign and digits.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE = r"[+-]?[0-9]+"
+
+# The same, matching whole texts only: unlike $, \z doesn't overlook a line feed at the end.
+NUMBER_PATTERN, WHOLE_PATTERN = rf"^{NUMBER}\z", rf"^{WHOLE}\z"
 
 CURRENCY_SUFFIX = " EUR"
 

@@ -12,7 +12,7 @@ a hot key or a large group of copies to one row per task, so no task receives a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnwise.operators.joins import maybe_broadcast, measure_lookups
@@ -61,9 +61,27 @@ def distinct_rows(df: DataFrame, columns: list[str] = COPY_COLUMNS, key: str = K
     return copy_groups(df, columns, key).drop("__copies")
 
 
+def row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """128-bit digest of the given columns: equal for rows that are equal in all of them, null to null.
+
+    Every value is written with its length, and null differently from any text, so no two different rows
+    are written alike.
+    """
+    kinds = dict(df.dtypes)
+    parts = []
+    for c in columns:
+        # Adding 0 turns the negative zero into the positive one, which it equals.
+        text = (F.col(c) + F.lit(0.0) if kinds[c] in ("double", "float") else F.col(c)).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.md5(F.concat(*parts)))
+
+
 def duplicate_report(df: DataFrame, columns: list[str] = COPY_COLUMNS) -> DataFrame:
-    """rows_before, duplicates (surplus copies) and rows_after, as one row."""
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    """rows_before, duplicates (surplus copies) and rows_after, as one row.
+
+    Only a digest of each row is shuffled.
+    """
+    groups = df.groupBy(row_digest(df, columns).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.sum("n").cast("long").alias("rows_before"), F.count(F.lit(1)).alias("rows_after")
     ).select(

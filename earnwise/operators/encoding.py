@@ -12,6 +12,7 @@ one task; aggregating first and joining avoids that.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from earnwise.operators.joins import (
     key_match,
     maybe_broadcast,
     measure_lookups,
+    within_budget,
 )
 from earnwise.schema import ENCODED_COLUMNS, KEY, LABEL, ORIGIN
 from earnwise.session import cut_lineage
@@ -40,17 +42,19 @@ def mean_lookup(
     columns: list[str] = ENCODED_COLUMNS,
     label: str = LABEL,
     null_as_group: bool = True,
+    count_all: bool = False,
 ) -> DataFrame:
     """Mean label and row count per (column_name, value) over rows whose label is present.
 
-    With ``null_as_group`` a null value is a group of its own; otherwise nulls form no group.
+    With ``null_as_group`` a null value is a group of its own; otherwise nulls form no group. With
+    ``count_all`` values without any label are listed too, and ``rows`` counts all rows of a value.
     """
-    long = unpivot_values(train.where(F.col(label).isNotNull()), columns, [label])
+    labelled = train if count_all else train.where(F.col(label).isNotNull())
+    long = unpivot_values(labelled, columns, [label])
     if not null_as_group:
         long = long.where(F.col("value").isNotNull())
-    return long.groupBy("column_name", "value").agg(
-        F.avg(label).alias("mean_income"), F.count(F.lit(1)).alias("n")
-    )
+    counts = [F.count(label).alias("n"), *([F.count(F.lit(1)).alias("rows")] if count_all else [])]
+    return long.groupBy("column_name", "value").agg(F.avg(label).alias("mean_income"), *counts)
 
 
 def global_mean(train: DataFrame, label: str = LABEL) -> tuple[float | None, int]:
@@ -85,9 +89,24 @@ class Lookup:
         n = int(row["n"] or 0)
         return (float(row["s"]) / n if n else None), n
 
-    def for_column(self, column: str, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    def encoded_moments(self, unseen: float) -> dict[str, tuple[float, float]]:
+        """Mean and population deviation that each column has once its values are encoded, where values
+        without a label get ``unseen``. The lookup must count all rows; none of them is read again."""
+        gap = F.coalesce("mean_income", F.lit(unseen)) - F.lit(unseen)
+        rows = self.table.groupBy("column_name").agg(
+            F.sum("rows").alias("n"), F.sum(gap * F.col("rows")).alias("s"), F.sum(gap * gap * F.col("rows")).alias("q"),
+            (F.min(gap) == F.max(gap)).alias("constant"),
+        )
+        found = {}
+        for r in rows.collect():
+            shift = r["s"] / r["n"]
+            spread = 0.0 if r["constant"] else max(r["q"] / r["n"] - shift * shift, 0.0)
+            found[r["column_name"]] = (unseen + shift, math.sqrt(spread))
+        return found
+
+    def for_column(self, column: str, broadcast: bool = False) -> DataFrame:
         part = self.table.where(F.col("column_name") == F.lit(column)).drop("column_name")
-        return maybe_broadcast(part, self.sizes.get(column, LookupSize(0, 0)), broadcast_bytes)
+        return F.broadcast(part) if broadcast else part
 
 
 def attach_lookup(
@@ -101,10 +120,12 @@ def attach_lookup(
     """Left-join each column's lookup; ``fields`` maps a lookup field to an output suffix.
 
     For column ``c`` and ``{"mean_income": "_enc"}`` the row gains ``c_enc``. Unmatched rows get null.
+    All lookups that are broadcast share ``broadcast_bytes``, since an executor holds them at once.
     """
     out = df
+    small = within_budget({c: lookup.sizes.get(c, LookupSize(0, 0)) for c in columns}, broadcast_bytes)
     for c in columns:
-        part = lookup.for_column(c, broadcast_bytes)
+        part = lookup.for_column(c, c in small)
         v = f"__lk_value_{c}"
         renamed = part.select(
             F.col("value").alias(v), *[F.col(f).alias(f"{c}{sfx}") for f, sfx in fields.items()]

@@ -44,6 +44,17 @@ def measure_lookups(lookup: DataFrame, group_col: str, text_col: str) -> dict[st
     }
 
 
+def within_budget(sizes: dict[str, LookupSize], limit: int = DEFAULT_BROADCAST_BYTES) -> set[str]:
+    """The lookups, smallest first, that can all be broadcast within ``limit`` bytes together."""
+    chosen, held = set(), 0
+    for name, size in sorted(sizes.items(), key=lambda x: (x[1].bytes, x[0])):
+        held += size.bytes
+        if held > limit:
+            break
+        chosen.add(name)
+    return chosen
+
+
 def maybe_broadcast(df: DataFrame, size: LookupSize | None, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast only for a side whose measured size is within ``limit``."""
     if size is not None and size.broadcastable(limit):

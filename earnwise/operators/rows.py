@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnwise.functions.hashing import bucket_of, unit_hash
 from earnwise.schema import KEY, LABEL
+from earnwise.session import cut_lineage, release
 from earnwise.sources.survey import tagged_union
 
 
@@ -44,64 +44,37 @@ def sort_by_key(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.orderBy(F.col(key).asc_nulls_last())
 
 
-# Rows per numbering bucket; each bucket is numbered by one task.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
+# Rows that one task sorts and numbers.
+ROWS_PER_BUCKET = 250_000
+# Bits in which monotonically_increasing_id counts the rows of a partition.
+PLACE_BITS = 33
 
 
 def number_rows(df: DataFrame, key: str = KEY, out: str = "row_id", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows 1..N in ascending ``key`` order, without gaps, over the whole table.
-
-    A single ordered window would number the whole table in one task. Instead the key range is cut
-    at approximate quantiles into buckets of about ``rows_per_bucket`` rows; each bucket is numbered
-    on its own and shifted by the number of rows in the buckets before it. A key that fills more
-    than one bucket shows up as a repeated cut point; it gets a bucket of its own, split into
-    sub-buckets by a hash of the whole row, so no task numbers more than about one bucket of rows
-    (rows with equal keys may take any order among themselves). The offsets table has one row per
-    (sub-)bucket, at most a few times ``MAX_BUCKETS``; it is built from the bucket counts and
-    broadcast. Keys are compared as
-    doubles when bucketing, which is exact below 2**53.
+    """Number rows 1..N in ascending ``key`` order (null last), without gaps, over the whole table.
+
+    A single ordered window would number the whole table in one task. Instead the rows are written once,
+    range-partitioned, sorted within their partition and written with their place in it; the rows of the
+    partitions before are then added to each place. Rows are told apart by where they stood in the input, so a
+    hot key, or a row repeated any number of times, is spread over several partitions. Rows with equal keys
+    may take any order among themselves.
     """
-    n = df.count()
-    k = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    keyd = F.col(key).cast("double")
-    if k > 1:
-        bounds = df.agg(F.percentile_approx(keyd, [i / k for i in range(1, k)], 10 * k).alias("b")).first()["b"]
-        bounds = [float(b) for b in bounds if b is not None]
-        repeats = {b: bounds.count(b) for b in set(bounds)}
-        heavy = {b: m + 1 for b, m in repeats.items() if m > 1}
-        cuts = set(bounds)
-        for h in heavy:
-            cuts.update((h, math.nextafter(h, math.inf)))
-        splits = [-math.inf] + sorted(cuts) + [math.inf]
-        with_bucket = Bucketizer(splits=splits, inputCol="__keyd", outputCol="__bucket", handleInvalid="keep").transform(
-            df.withColumn("__keyd", keyd)
-        )
-        sub = F.lit(0)
-        for h, parts in heavy.items():
-            sub = F.when(F.col("__keyd") == F.lit(h), F.pmod(F.xxhash64(*df.columns), F.lit(parts))).otherwise(sub)
-        with_bucket = with_bucket.withColumn("__sub", sub.cast("long")).drop("__keyd")
-    else:
-        with_bucket = df.withColumn("__bucket", F.lit(0.0)).withColumn("__sub", F.lit(0).cast("long"))
-    # The bucket counts are a bounded table (one row per bucket); their running totals are taken
-    # on the driver and broadcast back.
-    counts = sorted(
-        (r["__bucket"], r["__sub"], r["__n"])
-        for r in with_bucket.groupBy("__bucket", "__sub").agg(F.count(F.lit(1)).alias("__n")).collect()
-    )
-    running, table = 0, []
-    for b, sub_id, count in counts:
-        table.append((b, sub_id, running))
-        running += count
-    offsets = df.sparkSession.createDataFrame(table, "__bucket double, __sub long, __offset long")
-    numbered = with_bucket.join(F.broadcast(offsets), ["__bucket", "__sub"]).withColumn(
-        out,
-        (
-            F.col("__offset")
-            + F.row_number().over(Window.partitionBy("__bucket", "__sub").orderBy(F.col(key).asc_nulls_last()))
-        ).cast("long"),
-    )
-    return numbered.drop("__bucket", "__sub", "__offset")
+    staged = cut_lineage(df.withColumn("__stood", F.monotonically_increasing_id()), "unnumbered")
+    order = [F.col(key).asc_nulls_last(), F.col("__stood")]
+    ranges = staged.repartitionByRange(max(1, math.ceil(staged.count() / rows_per_bucket)), *order)
+    # The upper bits of a place are the number of the partition.
+    placed = ranges.sortWithinPartitions(*order).drop("__stood").withColumn("__place", F.monotonically_increasing_id())
+    placed = cut_lineage(placed, "in-order")
+    release(staged)
+    part = F.shiftright("__place", PLACE_BITS)
+    before, table = 0, []
+    for r in placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
+        table.append((r["part"], before + 1))
+        before += r["n"]
+    # One row for each partition.
+    starts = F.broadcast(df.sparkSession.createDataFrame(table, "__part long, __start long"))
+    within = F.col("__place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.join(starts, part == F.col("__part")).select(*df.columns, (F.col("__start") + within).alias(out))
 
 
 TRAIN_VALIDATION_SPLIT_SQL = """

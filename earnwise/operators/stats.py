@@ -6,6 +6,11 @@ column, or per pair of columns) and reshaped with ``stack``/``explode`` inside S
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,7 +73,7 @@ def mode_values(df: DataFrame, columns: list[str]) -> dict[str, object]:
     for c in columns:
         v = found.get(c)
         if v is not None and types[c] in ("bigint", "int"):
-            v = int(float(v))
+            v = int(v)
         elif v is not None and types[c] == "double":
             v = float(v)
         out[c] = v
@@ -135,89 +140,44 @@ def column_stats(tables: dict[str, DataFrame], columns: list[str] = STATS_COLUMN
     return _union(parts)
 
 
-def _holds(index_col: str):
-    """True where bit ``index_col`` of the row's null-pattern mask is set."""
-    bits = F.array(*[F.lit(1 << b) for b in range(31)])
-    return F.col("mask").bitwiseAND(F.get(bits, F.col(index_col))) != F.lit(0)
+def means(df: DataFrame, columns: list[str]) -> dict[str, float]:
+    """Mean of each column, 0 where it has no value."""
+    row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    return {c: 0.0 if row[c] is None else float(row[c]) for c in columns}
 
 
-def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, variables: list[str], centres: dict[str, float] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of ``variables``, nulls skipped pair by pair.
 
-    Rows are grouped by which variables they hold (their null pattern). One aggregation per
-    pattern sums the centred values and their pairwise products; most rows share a few patterns, so
-    this leaves a small table. Each pair's moments are then the sums over the patterns holding
-    both variables, computed on that small table. Values are centred on each variable's mean first
-    (a separate one-row aggregate) so that the sums of products do not lose precision. ``corr`` is
+    Each row becomes a vector of its centred values, of marks for the values that it holds, and of the
+    squares. The products of these vectors, summed over all rows in one pass, hold the moments of every pair on
+    the rows that have both values. Values are centred so that the sums do not lose precision: on ``centres``,
+    which should be near the means, or else on the means themselves, which takes another pass. ``corr`` is
     null when fewer than two rows hold both values or either is constant on them.
     """
     k = len(variables)
-    xs = [F.col(v).cast("double") for v in variables]
-    centre = df.agg(*[F.avg(x).alias(f"c{i}") for i, x in enumerate(xs)]).first()
-    d = [x - F.lit(centre[f"c{i}"] if centre[f"c{i}"] is not None else 0.0) for i, x in enumerate(xs)]
-    mask = sum((F.when(x.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, x in enumerate(xs)), F.lit(0))
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    per_pattern = (
-        df.select(mask.alias("mask"), *[d[i].alias(f"d{i}") for i in range(k)])
-        .groupBy("mask")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(f"d{i}").alias(f"s{i}") for i in range(k)],
-            *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"q{i}_{j}") for i, j in pairs],
-        )
-    )
-    # One record per (pattern, pair): posexplode over the pair sums keeps the expressions small.
-    records = per_pattern.select(
-        "mask",
-        "n",
-        F.array(*[F.col(f"s{i}") for i in range(k)]).alias("s"),
-        F.array(*[F.col(f"q{i}_{i}") for i in range(k)]).alias("qd"),
-        F.posexplode(F.array(*[F.col(f"q{i}_{j}") for i, j in pairs])).alias("p", "qij"),
-    ).select(
-        "mask",
-        "n",
-        "s",
-        "qd",
-        "qij",
-        F.get(F.array(*[F.lit(i) for i, _ in pairs]), F.col("p")).alias("i"),
-        F.get(F.array(*[F.lit(j) for _, j in pairs]), F.col("p")).alias("j"),
-    )
-    sums = (
-        records.where(_holds("i") & _holds("j"))
-        .groupBy("i", "j")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.get("s", F.col("i"))).alias("si"),
-            F.sum(F.get("s", F.col("j"))).alias("sj"),
-            F.sum(F.get("qd", F.col("i"))).alias("qii"),
-            F.sum(F.get("qd", F.col("j"))).alias("qjj"),
-            F.sum("qij").alias("qij"),
-        )
-    )
-    n = F.col("n").cast("double")
-    sxx = F.col("qii") - F.col("si") * F.col("si") / n
-    syy = F.col("qjj") - F.col("sj") * F.col("sj") / n
-    sxy = F.col("qij") - F.col("si") * F.col("sj") / n
-    tol = F.lit(1e-12)
-    ok = (F.col("n") >= F.lit(2)) & (sxx > tol * F.col("qii")) & (syy > tol * F.col("qjj"))
-    corr = F.when(
-        ok,
-        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-        ),
-    )
-    names = F.array(*[F.lit(v) for v in variables])
-    both = F.array_distinct(
-        F.array(
-            F.struct(F.get(names, F.col("i")).alias("col_a"), F.get(names, F.col("j")).alias("col_b")),
-            F.struct(F.get(names, F.col("j")).alias("col_a"), F.get(names, F.col("i")).alias("col_b")),
-        )
-    )
-    return (
-        sums.select(both.alias("ab"), corr.alias("corr"), F.col("n").cast("long").alias("n_pairs"))
-        .select(F.explode("ab").alias("ab"), "corr", "n_pairs")
-        .select("ab.col_a", "ab.col_b", "corr", "n_pairs")
-    )
+    if centres is None:
+        centres = means(df, variables)
+    gaps = [F.col(v).cast("double") - F.lit(centres[v]) for v in variables]
+    columns = [
+        *[F.coalesce(d, F.lit(0.0)) for d in gaps], *[d.isNotNull().cast("double") for d in gaps], *[F.coalesce(d * d, F.lit(0.0)) for d in gaps]
+    ]
+    named = df.select(*[c.alias(f"v{i}") for i, c in enumerate(columns)])
+    vectors = VectorAssembler(inputCols=named.columns, outputCol="vector", handleInvalid="keep").transform(named).select("vector")
+    # The matrix has three rows and columns for each variable, however many rows the table has.
+    sums = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector"), 0, 3 * k).computeGramianMatrix().toArray()
+    rows = []
+    for i, a in enumerate(variables):
+        for j, b in enumerate(variables):
+            n, si, sj = sums[k + i, k + j], sums[i, k + j], sums[j, k + i]
+            if not n:
+                continue
+            qii, qjj = sums[2 * k + i, k + j], sums[2 * k + j, k + i]
+            sxx, syy, sxy = qii - si * si / n, qjj - sj * sj / n, sums[i, j] - si * sj / n
+            varied = n >= 2 and sxx > 1e-12 * qii and syy > 1e-12 * qjj
+            corr = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))) if varied and i != j else 1.0
+            rows.append((a, b, float(corr) if varied else None, int(n)))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double, n_pairs bigint")
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -347,8 +347,9 @@ CONDITIONAL_FREQUENCY_ENCODE_SQL = (
 CORRELATION_VARIABLES = ENCODED_COLUMNS + ["year_of_record", "crime_level", "age", "city_size", "height_cm", "extra_income", LABEL]
 
 
-def correlation_frame(train: DataFrame) -> DataFrame:
-    """Train rows with the eight categories mean-encoded and extra_income read as a number."""
+def correlation_frame(train: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Train rows with the eight categories mean-encoded and extra_income read as a number, and the
+    variables' means, found without encoding a row: an encoded column has the mean of the labels."""
     lookup = encoding.Lookup.build(encoding.mean_lookup(train, ENCODED_COLUMNS, LABEL, null_as_group=True))
     base = train.select(
         *ENCODED_COLUMNS,
@@ -357,12 +358,15 @@ def correlation_frame(train: DataFrame) -> DataFrame:
         LABEL,
     )
     enc = encoding.attach_lookup(base, lookup, ENCODED_COLUMNS, True, {"mean_income": "__enc"})
-    return enc.select(*[F.col(f"{c}__enc").alias(c) for c in ENCODED_COLUMNS], *CORRELATION_VARIABLES[8:])
+    centres = stats.means(base, CORRELATION_VARIABLES[8:])
+    frame = enc.select(*[F.col(f"{c}__enc").alias(c) for c in ENCODED_COLUMNS], *CORRELATION_VARIABLES[8:])
+    return frame, dict.fromkeys(ENCODED_COLUMNS, centres[LABEL]) | centres
 
 
 def correlation_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of all pairs of the fifteen encoded and numeric train variables."""
-    return stats.correlation_matrix(correlation_frame(read_train(spark, folder)), CORRELATION_VARIABLES)
+    frame, centres = correlation_frame(read_train(spark, folder))
+    return stats.correlation_matrix(frame, CORRELATION_VARIABLES, centres)
 
 
 def _corr_sql() -> str:
@@ -377,7 +381,7 @@ def _corr_sql() -> str:
     num = ", ".join(f"CAST(t.{c} AS DOUBLE) AS {c}" for c in ("year_of_record", "crime_level", "age", "city_size", "height_cm"))
     extra = (
         "CASE WHEN regexp_full_match(trim(replace(t.extra_income, ' EUR', '')), "
-        f"'{parsing.NUMBER_PATTERN[1:-1]}') THEN CAST(trim(replace(t.extra_income, ' EUR', '')) AS DOUBLE) END"
+        f"'{parsing.NUMBER}') THEN CAST(trim(replace(t.extra_income, ' EUR', '')) AS DOUBLE) END"
     )
     return (
         f"WITH lk AS {_lookup_sql()},\ne AS (SELECT {', '.join(f'e_{c}.m AS {c}' for c in ENCODED_COLUMNS)}, {num}, "
@@ -426,8 +430,9 @@ COLUMN_STATS_SQL = "\nUNION ALL\n".join(
 
 def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Type, position, non-null count and row count of every column of both tables."""
-    train, score = read_pair(spark, folder)
-    return stats.column_profile(stats.table_pair(train, score))
+    # The tables as they are stored, with the columns and types that their files name.
+    stored = {name: spark.read.parquet(table_path(folder, name)) for name in (TRAIN_TABLE, SCORE_TABLE)}
+    return stats.column_profile(stored)
 
 
 def _column_profile_sql() -> str:
@@ -582,7 +587,7 @@ def strip_currency_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_NUM = parsing.NUMBER_PATTERN[1:-1]
+_NUM = parsing.NUMBER
 
 STRIP_CURRENCY_SQL = f"""
 SELECT origin, instance, replace(extra_income, ' EUR', '') AS extra_income_text,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnwise.functions.parsing import NUMBER_PATTERN, WHOLE_PATTERN
-from earnwise.plans.models import TRIAL_PATIENCE, TreeSettings, holdout_predict
+from earnwise.functions.parsing import NUMBER, WHOLE
+from earnwise.plans.models import PATIENCE, TreeSettings, holdout_predict
 from earnwise.schema import KEY, MISSING_TOKENS, SOURCE_COLUMNS, SOURCE_HEADER
 from earnwise.session import cut_lineage, scratch_folder
 from earnwise.sources import csv_sink
@@ -41,7 +41,7 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
 
 def csv_to_predictions_job(
     spark: SparkSession, folder: str, output: str | None = None, settings: TreeSettings = TreeSettings(),
-    patience: int = TRIAL_PATIENCE,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """From raw survey lines to a predicted income for every readable line of the score files.
 
@@ -89,7 +89,7 @@ CSV_HEADER_CHECK_SQL = _header_check_sql()
 
 def _ingest_sql(rejected: bool) -> str:
     tokens = "(" + ", ".join("'" + t + "'" for t in MISSING_TOKENS) + ")"
-    whole, number = WHOLE_PATTERN[1:-1], NUMBER_PATTERN[1:-1]
+    whole, number = WHOLE, NUMBER
 
     def field(i: int) -> str:
         return f"f[{i + 1}]"

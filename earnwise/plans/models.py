@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +63,6 @@ class TreeSettings:
 # A short trial fit; the jobs over a folder take it unless they are given other settings.
 TRIAL = TreeSettings(rounds=20, depth=5)
 PATIENCE = 100
-TRIAL_PATIENCE = 10
 
 
 def gbt(settings: TreeSettings, label: str = LABEL) -> GBTRegressor:
@@ -240,6 +239,19 @@ def learning_curve(parts: Parts, settings: TreeSettings = TreeSettings(), period
     return parts.fit.sparkSession.createDataFrame(rows, "split string, iteration bigint, mae double, rmse double")
 
 
+def first_trees(model: GBTRegressionModel, kept: int) -> GBTRegressionModel:
+    """The model made of the first ``kept`` trees: the same one that a fit of so many rounds returns."""
+    spark = SparkSession.active()
+    regression, whole = spark._jvm.org.apache.spark.ml.regression, model._java_obj
+    trees = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, kept)
+    weights = spark.sparkContext._gateway.new_array(spark._jvm.double, kept)
+    for i, (tree, weight) in enumerate(zip(whole.trees()[:kept], whole.treeWeights()[:kept])):
+        trees[i], weights[i] = tree, weight
+    cut = model._copyValues(GBTRegressionModel(regression.GBTRegressionModel(whole.uid(), trees, weights)))
+    cut._transfer_params_to_java()
+    return cut
+
+
 @dataclass
 class EarlyStop:
     """Where the patience rule stopped, the model up to the best round, and the limit of the last fit."""
@@ -257,19 +269,17 @@ def fit_with_early_stopping(parts: Parts, settings: TreeSettings, patience: int
     ``settings.rounds``, and keep the model of trees 0..best.
 
     MLlib cannot resume a boosted model, but a longer fit begins with the same trees. So the limit
-    starts at twice the patience and doubles until the rule stops within it: the trees grown in all
-    stay within a few times those needed, however high the limit is.
+    starts at a quarter above the patience and doubles until the rule stops within it: the trees grown in
+    all stay within a few times those needed, however high the limit is.
     """
-    limit = min(settings.rounds, 2 * max(patience, 1))
+    limit = min(settings.rounds, max(patience, 1) + max(patience // 4, 5))
     while True:
         model = gbt(replace(settings, rounds=limit), label).fit(parts.fit)
         curve = [float(v) for v in model.evaluateEachIteration(parts.validation, "absolute")]
         grown, best, stopped = patience_stop(curve, patience)
         if stopped or limit == settings.rounds:
-            break
+            return EarlyStop(grown, best, curve[best], stopped, first_trees(model, best + 1), limit)
         limit = min(settings.rounds, 2 * limit)
-    kept = model if best + 1 == limit else gbt(replace(settings, rounds=best + 1), label).fit(parts.fit)
-    return EarlyStop(grown, best, curve[best], stopped, kept, limit)
 
 
 def early_stopping(parts: Parts, settings: TreeSettings = TreeSettings(), patience: int = PATIENCE) -> DataFrame:
@@ -453,14 +463,11 @@ def holdout_job(
     folder: str,
     output: str | None = None,
     settings: TreeSettings = TreeSettings(),
-    patience: int = TRIAL_PATIENCE,
+    patience: int = PATIENCE,
     single_file: bool = False,
 ) -> DataFrame:
     """Clean, encode, split, fit with early stopping, predict every score row and write the answer
-    file keyed by source instance. Returns the file read back as ``(instance, income)``.
-
-    The trees have full depth and growth ends when ten rounds bring nothing; pass a patience of 100 for
-    a final model."""
+    file keyed by source instance. Returns the file read back as ``(instance, income)``."""
     train, score = read_pair(spark, folder)
     output = output or scratch_folder(spark, "holdout-answers")
     return holdout_answers(train, score, output, settings, patience, single_file)
@@ -540,7 +547,7 @@ def learning_curve_job(
 
 def early_stopping_job(
     spark: SparkSession, folder: str, settings: TreeSettings = replace(TRIAL, rounds=TreeSettings.rounds),
-    patience: int = TRIAL_PATIENCE,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """Where boosting stops, and its best round, with up to 3000 rounds."""
     return early_stopping(holdout_parts(spark, folder), settings, patience)

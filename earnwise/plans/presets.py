@@ -115,10 +115,13 @@ class LogTargetStats:
 
 def fit_log_target_features(clean_train: DataFrame) -> LogTargetStats:
     """Eight mean-income lookups (over all clean train rows) and the scaler's moments."""
-    lookup = encoding.Lookup.build(encoding.mean_lookup(clean_train, ENCODED_COLUMNS, LABEL, null_as_group=True))
+    lookup = encoding.Lookup.build(encoding.mean_lookup(clean_train, ENCODED_COLUMNS, LABEL, count_all=True))
     g, _ = lookup.totals(ENCODED_COLUMNS[0])
-    encoded = encode_log_target(clean_train, lookup, g)
-    return LogTargetStats(lookup, g, population_moments(encoded, LOG_TARGET_FEATURES))
+    moments = population_moments(clean_train, LOG_TARGET_NUMERIC)
+    if g is not None:
+        # The encoded columns' moments follow from the lookup, so the rows are encoded only once, at the end.
+        moments |= lookup.encoded_moments(g)
+    return LogTargetStats(lookup, g, {c: moments.get(c, (None, None)) for c in LOG_TARGET_FEATURES})
 
 
 def encode_log_target(df: DataFrame, lookup: encoding.Lookup, g: float) -> DataFrame:
@@ -259,7 +262,7 @@ def feature_table_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table_holdout(clean_holdout(train, score).rows)
 
 
-_NUM = parsing.NUMBER_PATTERN[1:-1]
+_NUM = parsing.NUMBER
 
 
 def _lenient_sql(x: str) -> str:

@@ -18,7 +18,10 @@ from pyspark.sql import types as T
 
 from earnwise.functions.parsing import NUMBER_PATTERN, WHOLE_PATTERN
 from earnwise.schema import MISSING_TOKENS, SOURCE_COLUMNS, SOURCE_HEADER, SURVEY_FIELDS
+from earnwise.session import cut_lineage
 
+# Stands for a comma outside quotes while a line is split; texts that hold it themselves are split by pattern.
+SEPARATOR = "\ufdd0"
 # A comma followed by an even number of quotes up to the end of the line is outside quotes.
 SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 BYTE_ORDER_MARK = "\ufeff"
@@ -32,7 +35,7 @@ INGEST_COLUMNS = ["file_name", "line_no", "kind", *SOURCE_COLUMNS]
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:
@@ -43,8 +46,21 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a CSV line: split on commas outside quotes, then unquoted, content verbatim."""
-    return F.transform(F.split(text, SPLIT_PATTERN, -1), unquote)
+    """Fields of a CSV line: split on commas outside quotes, then unquoted, content verbatim.
+
+    The line is cut at its quotes first. Every second piece, counted from the end, is outside quotes, and only
+    the commas there separate fields; so each line is read once, however many commas it has.
+    """
+    pieces = F.split(text, '"', -1)
+    outside = F.transform(
+        pieces, lambda s, i: F.when((F.size(pieces) - i) % 2 == 1, F.replace(s, F.lit(","), F.lit(SEPARATOR))).otherwise(s)
+    )
+    quoted = F.transform(F.split(F.array_join(outside, '"'), SEPARATOR, -1), unquote)
+    return (
+        F.when(~text.contains('"'), F.split(text, ",", -1))
+        .when(text.contains(SEPARATOR), F.transform(F.split(text, SPLIT_PATTERN, -1), unquote))
+        .otherwise(quoted)
+    )
 
 
 def file_kind(file_name: Column) -> Column:
@@ -121,11 +137,11 @@ def ingest_lines(lines: DataFrame, broadcast_rows: int = FILE_TABLE_BROADCAST_RO
     neither output.
     """
     headers = header_check(lines)
-    n_files = headers.count()
-    verdict = headers.select("file_name", "valid", "kind")
-    if n_files <= broadcast_rows:
+    # The verdicts need the header lines only, which are written once; other lines are read in one pass, below.
+    verdict = cut_lineage(header_check(lines.where(F.col("line_no") == 1)).select("file_name", "valid"), "headers")
+    if verdict.count() <= broadcast_rows:
         verdict = F.broadcast(verdict)
-    joined = lines.join(verdict, "file_name", "left")
+    joined = lines.join(verdict, "file_name", "left").withColumn("kind", file_kind(F.col("file_name")))
     text = strip_cr(F.col("line"))
     fields = split_fields(text)
     field_at = {c: F.col("__fields")[i] for i, c in enumerate(SOURCE_COLUMNS)}

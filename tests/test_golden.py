@@ -275,8 +275,17 @@ def test_number_rows_splits_a_hot_key(spark):
     assert sorted(r.row_id for r in got) == list(range(1, 901))
     by_row = sorted((r.row_id, r.instance) for r in got)
     assert [k for _, k in by_row] == sorted(keys)
-    plan = numbered._jdf.queryExecution().executedPlan().toString()
-    assert "__sub" in plan
+    # Each task wrote the rows that it had sorted to a file of its own.
+    files = numbered.groupBy(F.input_file_name()).count().collect()
+    assert len(files) >= 9 and max(r["count"] for r in files) < 200
+
+
+def test_number_rows_tells_large_keys_and_equal_rows_apart(spark):
+    keys = [2**53 + 1, 2**53, 2**53 + 2, None, *[7] * 400]
+    got = rows.number_rows(spark.createDataFrame([(k,) for k in keys], "instance long"), rows_per_bucket=30).collect()
+    by_number = [r.instance for r in sorted(got, key=lambda r: r.row_id)]
+    assert by_number == [*[7] * 400, 2**53, 2**53 + 1, 2**53 + 2, None]
+    assert [r.row_id for r in rows.number_rows(spark.createDataFrame([], "instance long")).collect()] == []
 
 
 def test_lookup_join_without_broadcast_gives_same_rows(spark, small):
