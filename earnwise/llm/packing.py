@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earnwise.llm import bpe
 from earnwise.llm.batches import in_small_batches
 from earnwise.session import cut_lineage
 
@@ -26,6 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LENGTH = 1024
 END_OF_TEXT = 0
 HASHED, DIMENSIONS, BITS = 1024, 4, 15
+BLANKS = re.compile(r"\s{20000}")
 
 
 @functools.cache
@@ -76,18 +79,32 @@ def curve_keys(tokens: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(cells, BITS)
 
 
+def id_type(vocabulary: int, end: int) -> str:
+    """The smallest little-endian type that holds all token ids."""
+    return "<u2" if max(vocabulary - 1, end) < 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, ranks: str, end: int = END_OF_TEXT, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (id, key, n, ids) of every whole text: curve key, number of tokens, and the ids as bytes.
 
-    A null text is empty; every document ends with the token ``end``.
+    Each id takes two bytes where the vocabulary allows it, else four. A null text is empty; every document
+    ends with the token ``end``.
     """
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(ranks)
+        kind = id_type(tokenizer.n_vocab, end)
+
+        def encode(text: str) -> np.ndarray:
+            # The library's pattern search overflows its stack on very long runs of blanks.
+            if BLANKS.search(text):
+                return bpe.load_encoder(ranks).encode([text])[0]
+            return tokenizer.encode_to_numpy(text, disallowed_special=())
+
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = [np.append(tokenizer.encode_to_numpy(t or "", disallowed_special=()), end).astype("<u4") for t in part.column(1).to_pylist()]
+                ids = [np.append(encode(t or ""), end).astype(kind) for t in part.column(1).to_pylist()]
                 sizes = pa.array([len(x) for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(curve_keys(ids)), sizes, pa.array([x.tobytes() for x in ids], pa.binary())], ["id", "key", "n", "ids"]
@@ -116,7 +133,8 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = LENGTH, end: int =
     One row for each piece: the document's id, ``start`` (tokens of the document before the piece),
     ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence. Every token lies in exactly one piece, sequences are filled without
-    gaps, and all but the last one are full. Repeated rows are packed as often as they occur.
+    gaps, and all but the last one are full. Repeated rows are packed as often as they occur, and texts of any
+    length are packed whole.
     """
     tokens = cut_lineage(tokenize(docs, ranks, end, id, text).withColumn("row", F.monotonically_increasing_id()), "tokens")
     placed = tokens.join(places_along_curve(tokens.select("row", "key", "n")), "row").select("id", "n", "ids", "place")
@@ -130,8 +148,8 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = LENGTH, end: int =
             sequence = first[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = np.maximum(sequence * length, place[doc]) - place[doc]
             size = np.minimum((sequence + 1) * length - place[doc], n[doc]) - start
-            held = batch.column(2).to_pylist()
-            ids = [held[d][4 * a : 4 * (a + b)] for d, a, b in zip(doc.tolist(), start.tolist(), size.tolist())]
+            held = [np.frombuffer(x, f"<u{len(x) // k}").astype("<u4") for x, k in zip(batch.column(2).to_pylist(), n.tolist())]
+            ids = [held[d][a : a + b].tobytes() for d, a, b in zip(doc.tolist(), start.tolist(), size.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(doc)), *map(pa.array, (start, size)), pa.array(ids, pa.binary()), *map(pa.array, (n[doc], sequence, place[doc] + start - sequence * length))],
                 ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
@@ -154,5 +172,8 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the documents' tokens in sequences for training."""
+    """Pipeline stage: the documents' tokens in sequences for training.
+
+    Null texts are empty, repeated rows are packed as often as they occur, and an empty table gives no sequence.
+    """
     return pack_documents(docs, ranks_path())
