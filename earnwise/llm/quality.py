@@ -2,7 +2,8 @@
 
 For every (language, source) the location and scatter of the transformed statistics are estimated by
 the minimum covariance determinant: the half of the rows whose covariance has the smallest
-determinant, found by concentration steps from two starts. A document is rejected where its squared
+determinant, found by concentration steps from two starts. The fewer rows a group has, the more its estimate
+is drawn to that of its language, without a threshold. A document is rejected where its squared
 Mahalanobis distance from its group's estimate passes a bound. Each step is one aggregation into
 bins of distance, so no group is ever gathered in one task.
 """
@@ -30,8 +31,10 @@ PAIRS = [(i, j) for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)]
 # Transformed statistics are whole numbers in units of 1/SCALE, so their sums don't depend on row order.
 SCALE = 1000
 STEPS = 5
-# (language, source) groups with fewer rows are judged together.
-LEAST_ROWS = 100
+# An estimate counts as much as one of its language with so many rows, and a language's own as much as WIDE.
+DRAWN = 30
+# Scatter, in least deviations of the statistics, that is assumed where hardly any rows are known.
+WIDE = 6.0
 # Squared distances are binned by their logarithm, this many bins to a factor of e.
 BINS = 24
 # How much the scatter of the inner half of a five-dimensional normal sample falls short.
@@ -158,21 +161,58 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     return found.groupBy("cohort").agg(F.min_by(F.struct("mean", "precision"), F.struct("spread", "start")).alias("best")).select("cohort", "best.*")
 
 
+def drawn_estimates(best: DataFrame) -> DataFrame:
+    """Each group's estimate, drawn to its language's by a weight that falls smoothly with its rows.
+
+    ``best`` has a row (lang, cohort, n, mean, precision) for every group and, with a null cohort, every language.
+    """
+
+    def scatter(precision: list[float]) -> np.ndarray:
+        inverse = np.zeros((DIMENSIONS, DIMENSIONS))
+        for (i, j), v in zip(PAIRS, precision, strict=True):
+            inverse[i, j] = inverse[j, i] = v if i == j else v / 2
+        return np.linalg.inv(inverse)
+
+    def drawn(n: int, mean: np.ndarray, own: np.ndarray, to: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        share = n / (n + DRAWN)
+        off = mean - to
+        # What lies between the two means adds to the scatter, so neither is an outlier of the other.
+        return share * mean + (1 - share) * to, share * own + (1 - share) * (prior + np.outer(off, off))
+
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples(index=False):
+                middle = np.array(r.lang_mean)
+                _, wide = drawn(r.lang_n, middle, scatter(r.lang_precision), middle, np.diag((WIDE * FLOORS) ** 2))
+                mean, own = drawn(r.n, np.array(r.mean), scatter(r.precision), middle, wide)
+                inverse = np.linalg.inv(own)
+                rows.append((r.cohort, mean.tolist(), [float(inverse[i, j]) * (1 if i == j else 2) for i, j in PAIRS]))
+            yield pd.DataFrame(rows, columns=["cohort", "mean", "precision"])
+
+    whole = best.filter("source is null").select("lang", *(F.col(c).alias(f"lang_{c}") for c in ("n", "mean", "precision")))
+    groups = best.filter("source is not null").join(whole, "lang")
+    return groups.select("cohort", "n", "mean", "precision", "lang_n", "lang_mean", "lang_precision").mapInPandas(solved, "cohort string, mean array<double>, precision array<double>")
+
+
 def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """Statistics and verdict for every row of ``docs``: id, the counts, ``base_failed``, ``kept``.
 
     ``base_failed``: fewer than ten words, or more than a fifth of them in repeated five-word
     windows. Other documents are kept unless their statistics are outliers among the documents of
-    their language and source (nulls form groups of their own; small groups are judged together).
+    their language and source (nulls form groups of their own).
     Repeated rows are judged alike; a null text has no words. Other columns are not read.
     """
     counted = with_statistics(in_small_batches(docs).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = counted.select("id", F.to_json(F.struct("lang", "source")).alias("group"), F.col("statistics"), *_transformed("statistics"))
-    rows = cut_lineage(rows.select("id", "group", "statistics.*", *(f"x{i}" for i in range(DIMENSIONS))), "quality-statistics").withColumn("base_failed", failed)
-    sizes = rows.filter(~F.col("base_failed")).groupBy("group").agg((F.count("*") >= LEAST_ROWS).alias("large"))
-    rows = rows.join(sizes, "group", "left").withColumn("cohort", F.when(F.col("large"), F.col("group")).otherwise("small groups"))
-    best = robust_estimates(rows.filter(~F.col("base_failed")))
+    # A language and a source as text, null unlike any name; a cohort is both, or the language alone.
+    named = [F.to_json(F.struct(c)).alias(c) for c in ("lang", "source")]
+    rows = counted.select("id", *named, F.col("statistics"), *_transformed("statistics"))
+    rows = cut_lineage(rows.select("id", "lang", "source", "statistics.*", *(f"x{i}" for i in range(DIMENSIONS))), "quality-statistics")
+    rows = rows.withColumns({"base_failed": failed, "cohort": F.concat("lang", "source")})
+    good = rows.filter(~F.col("base_failed")).withColumn("cohort", F.explode(F.array("cohort", "lang")))
+    cohorts = good.groupBy("cohort").agg(F.first("lang").alias("lang"), F.min(F.when(F.col("cohort") != F.col("lang"), F.col("source"))).alias("source"), F.count("*").alias("n"))
+    best = cut_lineage(drawn_estimates(robust_estimates(good).join(cohorts, "cohort")), "quality-estimates")
     verdict = ~F.col("base_failed") & F.coalesce(_distance() <= BOUND, F.lit(True))
     return rows.join(best, "cohort", "left").select(F.col("id").alias(id), *COUNTS, "base_failed", verdict.alias("kept"), _distance().alias("distance"))
 
@@ -183,6 +223,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the documents that pass the quality rules."""
+    """Pipeline stage: the documents that pass the quality rules.
+
+    Null texts have no words and go, repeated rows are judged alike, and rows without an id stay.
+    """
     rejected = judge_quality(docs).filter("not kept").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
