@@ -1,9 +1,10 @@
-"""Remove passages that repeat earlier ones, by hashing units of text wherever they stand.
+"""Remove lines and passages that repeat earlier ones, by hashing units of text.
 
-Lines are hashed in units that begin and end after words chosen by their own hash, so a passage has the
-same units in any document, even in the middle of a line. Units are normalised, their hashes are
-grouped over all documents, and the earliest unit of each group stays. Elsewhere, runs of repeated
-units that are long enough are cut out; where they stood in the original text is told.
+Every line is a unit. Since many repeated passages stand within a line, further units begin and end after
+words chosen by their own hash, so a passage has the same units in any document. Units are normalised, their
+hashes are grouped over all documents, and the earliest unit of each group stays. Elsewhere, repeated lines
+and runs of other repeated units that are long enough are cut out; where they stood in the original text is
+told.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from earnwise.session import cut_lineage, release
 
 # One word in so many ends a unit; a unit has at least so many words.
 SPACING, LEAST_UNIT = 6, 12
-# Runs of repeated units with fewer words stay.
-LEAST_WORDS = 20
+# Runs of repeated units with fewer words stay, as do lines with fewer words than the second number: short ones, such
+# as greetings and headings, are common in good texts.
+LEAST_WORDS, LEAST_LINE = 20, 15
 WORD = re.compile(r"\w+")
 REMOVED = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "end", "first_id")]))
 FACTOR = 0x9E3779B97F4A7C15
@@ -38,22 +40,28 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def hash_units(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and hash of every unit of a text given by its normalised words.
+def hash_units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and hash of every unit of a text, by number of the word; hashes of lines are odd.
 
-    A unit begins with the text or after a chosen word, and ends with the first chosen word (or the text)
-    that makes it long enough. Neighbouring units overlap.
+    Words are compared in lower case. Units other than lines begin with the text or after a chosen word, and end
+    with the first chosen word (or the text) that makes them long enough. Neighbouring ones overlap.
     """
+    by_line = [WORD.findall(line) for line in text.split("\n")]
+    words = [w.lower() for line in by_line for w in line]
     n = len(words)
-    if n < LEAST_UNIT:
+    if n < min(LEAST_LINE, LEAST_UNIT):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
     bounds = np.unique(np.concatenate(([0], np.flatnonzero(hashes % np.uint64(SPACING) == 0) + 1, [n])))
     first = bounds[bounds + LEAST_UNIT <= n]
     end = bounds[np.searchsorted(bounds, first + LEAST_UNIT)]
+    sizes = np.fromiter(map(len, by_line), np.int64, len(by_line))
+    ends = np.cumsum(sizes)[sizes >= LEAST_LINE]
+    line = np.repeat([0, 1], [len(first), len(ends)])
+    first, end = np.concatenate((first, ends - sizes[sizes >= LEAST_LINE])), np.concatenate((end, ends))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(FACTOR, n - 1), dtype=np.uint64)))
     digest = (sums[end] - sums[first]) * _powers(pow(FACTOR, -1, 2**64), n)[first] + (end - first).astype(np.uint64)
-    return first, end, (digest ^ (digest >> np.uint64(32))).view(np.int64)
+    return first, end, (digest ^ (digest >> np.uint64(32))).view(np.int64) & ~1 | line
 
 
 def text_units(docs: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def text_units(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                units = [hash_units(WORD.findall((t or "").lower())) for t in part.column(1).to_pylist()]
+                units = [hash_units(t or "") for t in part.column(1).to_pylist()]
                 ids = np.repeat(part.column(0).to_numpy(), [len(u[0]) for u in units])
                 columns = [np.concatenate([u[2] for u in units]), ids, np.concatenate([u[0] for u in units]).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["digest", "id", "word"])
@@ -73,18 +81,16 @@ def text_units(docs: DataFrame) -> DataFrame:
 
 def without_runs(text: str, found: dict[tuple[int, int], int], least_words: int) -> tuple[str, list[tuple[int, int, int]]]:
     """The text without long runs of the repeated units ``found`` ((word, digest): first id), and their places."""
-    places = [m.span() for m in WORD.finditer(text.lower() if len(text.lower()) == len(text) else text)]
+    # Rows with one id may hold different texts; only units of this one count.
+    hits = [(a, b, digest & 1, found[a, digest]) for a, b, digest in zip(*(x.tolist() for x in hash_units(text)), strict=True) if (a, digest) in found]
     runs: list[list[int]] = []
-    for first, end, digest in zip(*(x.tolist() for x in hash_units(WORD.findall(text.lower()))), strict=True):
-        # Rows with one id may hold different texts; only units of this one count.
-        if (keeper := found.get((first, digest))) is None:
-            continue
+    for first, end, line, keeper in sorted(hits):
         if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(end, runs[-1][1])
+            runs[-1][1], runs[-1][3] = max(end, runs[-1][1]), line | runs[-1][3]
         else:
-            runs.append([first, end, keeper])
-    begins = [a for a, _ in places] + [len(text)]
-    removed = [(begins[a] if a else 0, begins[b], keeper) for a, b, keeper in runs if b - a >= least_words]
+            runs.append([first, end, keeper, line])
+    begins = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    removed = [(begins[a] if a else 0, begins[b], keeper) for a, b, keeper, line in runs if line or b - a >= least_words]
     edges = [0, *(x for a, b, _ in removed for x in (a, b)), len(text)]
     return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), removed
 
@@ -101,7 +107,9 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, id: str = "d
     rows = in_small_batches(docs).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*others).alias("row"))
     units = cut_lineage(text_units(rows.select("id", "text")), "text-units")
     firsts = units.groupBy("digest").agg(F.min(F.struct("id", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    elsewhere = (F.col("id") != F.col("first.id")) | (F.col("word") >= F.col("first.word") + LEAST_UNIT)
+    # Units within lines overlap their neighbours; lines don't.
+    apart = F.when(F.col("digest").bitwiseAND(1) == 1, 1).otherwise(LEAST_UNIT)
+    elsewhere = (F.col("id") != F.col("first.id")) | (F.col("word") >= F.col("first.word") + apart)
     again = units.join(firsts.select("digest", "first"), "digest").filter(elsewhere)
     again = again.groupBy("id").agg(F.collect_list(F.struct("word", "digest", F.col("first.id").alias("first"))).alias("found"))
     again = cut_lineage(again, "repeated-units")
@@ -130,7 +138,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: documents without repeated passages; those that consist of nothing else go."""
+    """Pipeline stage: documents without repeated passages; those that consist of nothing else go.
+
+    Null texts and rows without an id stay as they are, repeated rows are cut alike, and ``n_chars`` follows
+    the text where something was cut.
+    """
     cut = remove_repeats(docs)
     whole = F.size("removed") == 0
     cut = cut.filter(whole | F.col("text").rlike(r"\w")).withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text").cast("long")))
