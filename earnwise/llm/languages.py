@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from earnwise.llm.batches import in_small_batches
 from earnwise.llm.characters import code_points, letters
+from earnwise.session import cut_lineage
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
+# Texts in a learned language lie below 0.6 of the largest distance from its profile, random letters above 0.75.
+FAR = 0.65
 # Characters counted at once, which bounds the memory of very long texts.
 SLICE = 1 << 18
 SPACE = 32
@@ -84,7 +87,8 @@ def learn_profiles(texts: DataFrame, text: str = "text", lang: str = "lang", siz
     labelled = in_small_batches(texts).select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     totals = labelled.mapInPandas(counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    return totals.withColumn("rank", F.row_number().over(by_count) - 1).filter(F.col("rank") < size).select("lang", "gram", "rank")
+    first = totals.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= size)
+    return first.select("lang", "gram", (F.col("place") - 1).alias("rank"))
 
 
 class Profiles:
@@ -97,36 +101,39 @@ class Profiles:
         self.ranks = np.full((len(self.grams) + 1, len(self.langs)), -1, np.int64)
         self.ranks[at, rows["lang"].map({x: i for i, x in enumerate(self.langs)}).to_numpy(int)] = rows["rank"]
 
-    def nearest(self, text: str | None) -> tuple[str, float]:
-        """The language with the smallest out-of-place distance, and by what share it beats the next."""
+    def nearest(self, text: str | None) -> tuple[str, float, float | None]:
+        """The language with the smallest out-of-place distance, by what share it beats the next, and the
+        distance as a share of the largest possible one; no distance if the text has no letter."""
         grams, counts = gram_counts([text]) if text else (np.empty(0, np.int64), np.empty(0, np.int64))
         if not len(grams) or not self.langs:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 1.0 if len(grams) else None
         top = grams[np.lexsort((grams, -counts))[: self.size]]
         at = np.searchsorted(self.grams, top)
         at[self.grams[np.minimum(at, len(self.grams) - 1)] != top] = len(self.grams)
         ranks = self.ranks[at]
         apart = np.where(ranks < 0, self.size, np.abs(ranks - np.arange(len(top))[:, None])).sum(axis=0)
         order = np.argsort(apart, kind="stable")
+        far = float(apart[order[0]] / (self.size * len(top)))
         if len(order) == 1:
-            return self.langs[0], float(1 - apart[0] / (self.size * len(top)))
+            return self.langs[0], 1 - far, far
         best, second = apart[order[0]], apart[order[1]]
-        return self.langs[order[0]], float((second - best) / second) if second else 0.0
+        return self.langs[order[0]], float((second - best) / second) if second else 0.0, far
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, text: str = "text", size: int = PROFILE_SIZE) -> Column:
-    """A column (lang, score) with the predicted language of each whole text in ``docs``.
+    """A column (lang, score, distance) with the predicted language of each whole text in ``docs``.
 
     ``lang`` is ``und`` and the score 0 where the text is null, has no letter, or nothing was
     learned; equally near languages go to the alphabetically first. The score (0 to 1) is the share by
-    which the nearest profile beats the next. The profiles are collected first: they hold at most
-    ``size`` n-grams for each language.
+    which the nearest profile beats the next; ``distance`` (0 to 1) tells how far even that one is, and is null
+    for texts without a letter. Repeated rows get the same answer. The profiles are collected first: they hold
+    at most ``size`` n-grams for each language.
     """
     learned = Profiles(profiles.toPandas(), size)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, distance double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([learned.nearest(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([learned.nearest(t) for t in texts], columns=["lang", "score", "distance"])
 
     return nearest(docs[text])
 
@@ -145,7 +152,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the documents whose language can be told; those without a letter go."""
-    profiles = learn_profiles(docs)
-    guessed = docs.withColumn("__guess", identify_language(docs, profiles))
-    return guessed.filter(F.col("__guess.lang") != UNDETERMINED).select(*docs.columns)
+    """Pipeline stage: the documents in one of the languages that the labelled ones among them are in.
+
+    Texts that are null or have no letter go, and so do those too far from every learned language, such as
+    random letters. If no document has a language, all texts with letters stay. Repeated rows are judged
+    alike, columns are left as they are whatever their names, and an empty table stays empty.
+    """
+    profiles = cut_lineage(learn_profiles(docs), "profiles")
+    guessed = docs.select(F.struct("*").alias("row"), identify_language(docs, profiles).alias("guess"))
+    near = F.col("guess.distance") <= F.lit(1.0 if profiles.isEmpty() else FAR)
+    return guessed.filter(near).select("row.*")
