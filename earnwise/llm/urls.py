@@ -19,8 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 # (host and path start, verdict); a rule also covers the host's subdomains.
 RULES = [("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW)]
 ORDER = 5
-# The models keep the most frequent n-grams up to this number, a few megabytes, so they can be broadcast.
-MODEL_SIZE = 100_000
+# The most frequent n-grams up to this number, a few megabytes, are broadcast; the others meet the URLs in a shuffle.
+BROADCAST_GRAMS = 100_000
 SMOOTHING = 0.5
 
 
@@ -49,7 +49,7 @@ def _grams(url: str) -> Column:
 
 
 def learn_ratio(urls: DataFrame) -> DataFrame:
-    """The table (gram, shift) learned from all rows (url, accepted) of ``urls``."""
+    """The table (gram, n, shift) learned from all rows (url, accepted) of ``urls``: every n-gram that occurs."""
     sides = [F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")]
     counts = cut_lineage(urls.select("accepted", _grams("url").alias("gram")).groupBy("gram").agg(*sides), "url-grams")
     counts = counts.withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)"))
@@ -59,15 +59,17 @@ def learn_ratio(urls: DataFrame) -> DataFrame:
     ratios = counts.join(totals, "context").select("gram", (F.col("yes") + F.col("no")).alias("n"), F.log(share("yes", "all_yes") / share("no", "all_no")).alias("ratio"))
     shorter = ratios.select(F.col("gram").alias("rest"), F.col("ratio").alias("known"))
     shifts = ratios.withColumn("rest", F.expr("substring(gram, 2)")).join(shorter, "rest", "left")
-    # An n-gram is never more frequent than its ending, so whatever is kept has all its endings kept.
-    kept = shifts.orderBy(F.desc("n"), F.length("gram"), "gram").limit(MODEL_SIZE)
-    return kept.select("gram", (F.col("ratio") - F.coalesce("known", F.lit(0.0))).alias("shift"))
+    return shifts.select("gram", "n", (F.col("ratio") - F.coalesce("known", F.lit(0.0))).alias("shift"))
 
 
 def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """Length-normalised log-likelihood ratio (accepted over rejected) of every row (id, url), by id."""
     grams = urls.select("id", F.length("url").alias("size"), _grams("url").alias("gram"))
-    return grams.join(F.broadcast(model), "gram").groupBy("id").agg((F.sum("shift") / F.max("size")).alias("score"))
+    frequent = cut_lineage(model.orderBy(F.desc("n"), "gram").limit(BROADCAST_GRAMS).select("gram", "shift"), "frequent-grams")
+    met = grams.join(F.broadcast(frequent), "gram", "left")
+    rare = met.filter("shift is null").select("gram", "id", "size").join(model.select("gram", "shift"), "gram")
+    found = met.filter("shift is not null").select("id", "size", "shift").unionByName(rare.select("id", "size", "shift"))
+    return found.groupBy("id").agg((F.sum("shift") / F.max("size")).alias("score"))
 
 
 def calibrated_threshold(scores: DataFrame) -> float | None:
