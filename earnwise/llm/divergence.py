@@ -25,7 +25,7 @@ LEAST_DOCUMENTS, TOP_TERMS = 30, 50
 # the others are 128 or more.
 TERM_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 # Counts that a task holds before it passes them on, and cells of a table of shares.
-HELD, CELLS = 500_000, 1 << 22
+HELD, CELLS = 500_000, 1 << 18
 # A term's share of all uses, each term counting five times more than it occurs, in billionths from 1 up.
 SHARE = "1 + (1000000000 * cast({} + 5 as decimal(20, 0))) div cast({} + 5 * terms as decimal(20, 0))"
 

@@ -3,11 +3,13 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from earnwise.llm import bpe, languages, neardups, packing, quality, repeats
@@ -162,6 +164,83 @@ def test_repeated_passages_are_cut_and_the_rest_is_left(spark):
         assert len(text[run["start"] : run["end"]]) > 0.6 * len(passage) and text[run["start"] : run["end"]].strip(", ") in passage
 
 
+def plain_repeats(texts: dict[int, str], least: int) -> dict[int, str]:
+    """Texts without the lines, of at least so many words, that an earlier line equals in its words."""
+    seen, left = set(), {}
+    for i, text in sorted(texts.items()):
+        lines = [(line, tuple(w.lower() for w in re.findall(r"\w+", line))) for line in text.split("\n")]
+        kept = []
+        for line, words in lines:
+            if len(words) < least or words not in seen:
+                kept.append(line)
+            seen.add(words)
+        left[i] = "\n".join(kept)
+    return left
+
+
+def test_repeated_lines_go_as_in_a_plain_search(spark):
+    # Made-up lines of 15 to 19 words, too short to be found as passages; some with the capital dotted I, whose
+    # lower case is longer.
+    r = random.Random(8)
+    lines = [" ".join([*prose(900 + i, 15 + i % 5 - (i % 3 == 0)), "İİ"[: i % 3]]).strip() for i in range(30)]
+    texts = {i: "\n".join(r.choice(lines) for _ in range(r.randint(1, 4))) for i in range(60)}
+    out = {x["doc_id"]: x["text"] for x in repeats.remove_repeats(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
+    expected = plain_repeats(texts, repeats.LEAST_LINE)
+    words = lambda t: re.findall(r"\w+", t)
+    assert {i: words(t) for i, t in out.items()} == {i: words(t) for i, t in expected.items()}
+
+
+def test_large_groups_of_unlike_texts_stay_apart_in_few_comparisons(spark, monkeypatch):
+    # Texts that share two thirds of their words are candidates of each other, but no near duplicates.
+    common, compared = prose(40, 160), []
+    texts = [(i, " ".join(common + prose(4000 + i, 50))) for i in range(500)]
+    linked = neardups.linked_pairs
+    monkeypatch.setattr(neardups, "linked_pairs", lambda pairs, *a: compared.append(pairs.count()) or linked(pairs, *a))
+    rows = neardups.duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert rows.filter("doc_id <> class_id").isEmpty()
+    assert 0 < sum(compared) < 50 * len(texts)
+
+
+def test_verdicts_hardly_change_as_a_group_grows(spark):
+    # A rare language with long words beside a common one with short words.
+    short = [(i, " ".join(prose(i, 60 + i % 50)), "en", "web") for i in range(400)]
+    long = [(1000 + i, " ".join(a + b + "xyz" for a, b in zip(prose(i, 50), prose(i + 7, 50))), "fi", "web") for i in range(140)]
+    # Made-up junk: every word ends in symbols.
+    junk = [(2000 + i, " ".join(w + "###" for w in prose(i, 60)), "fi", "web") for i in range(4)]
+    for n in (3, 60, 99, 100, 140):
+        rows = spark.createDataFrame(short + long[:n] + junk[: n // 30], "doc_id long, text string, lang string, source string")
+        kept = quality.judge_quality(rows).toPandas().set_index("doc_id")["kept"]
+        assert kept[kept.index < 2000].mean() > 0.99 and not kept[kept.index >= 2000].any()
+
+
+def test_very_long_runs_of_blanks_are_packed(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), packing.ranks_path()).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(p["ids"] for p in pieces), "<u4")
+    assert packing.load_tokenizer(packing.ranks_path()).decode(ids[:-1].tolist()) == text and ids[-1] == packing.END_OF_TEXT
+
+
+def test_the_pipeline_and_its_stages_take_odd_tables(spark, docs, tmp_path):
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    stages = [languages.keep_identified, quality.keep_good, neardups.keep_one_of_each, repeats.cut_repeats, packing.pack_corpus]
+    rows = docs.withColumnRenamed("kept", "guess")
+    for stage in stages[:-1]:
+        out = stage(spark, rows, "")
+        assert out.columns == rows.columns and out.count() <= 12 and stage(spark, rows.limit(0), "").count() == 0
+    assert {r["doc_id"] for r in languages.keep_identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()} == {3, 5, 6, 7, 8, 9}
+    for stage in stages:
+        rows = stage(spark, rows, "")
+    assert {"ids", "sequence_id"} < set(rows.columns) and rows.count() > 0
+
+
+def test_random_letters_are_in_no_language(spark, small):
+    stored = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
+    noise = random.Random(6)
+    junk = [(-i, " ".join("".join(noise.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(noise.randint(2, 9))) for _ in range(80)), None) for i in range(1, 6)]
+    left = {r["doc_id"] for r in languages.keep_identified(spark, stored.unionByName(spark.createDataFrame(junk, stored.schema)), "").collect()}
+    assert left == {r["doc_id"] for r in stored.filter("text rlike '\\\\p{L}'").collect()}
+
+
 def test_digests_of_documents(spark, small):
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     for row in bpe.document_tokens(spark, small).collect():
