@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import math
+from collections import Counter
 
 import numpy as np
 
@@ -95,3 +97,26 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
 def test_broken_components_leave_no_vector(spark):
     frame = spark.createDataFrame([([0.5, -0.0001],), ([float("nan"), 1.0],), ([float("inf")],), ([None, 1.0],), (None,)], "v array<float>")
     assert [r[0] for r in frame.select(vectors.whole_numbers("v")).collect()] == [[512, -1], None, None, None, None]
+
+
+def test_url_scores_equal_a_plain_model(spark, monkeypatch):
+    # Most n-grams are too rare to be broadcast here, so both ways to meet the model are taken.
+    monkeypatch.setattr(urls, "BROADCAST_GRAMS", 20)
+    known = [("http://a.net/x1", True), ("http://a.net/x2", True), ("http://b.com/ads?9", False), ("http://b.com/ads?8", False), ("ü", False)]
+    grams = lambda url: [url[end - n : end] for end in range(1, len(url) + 1) for n in range(1, min(end, urls.ORDER) + 1)]
+    counts = {side: Counter(g for url, accepted in known if accepted == side for g in grams(url)) for side in (True, False)}
+    model = set(counts[True]) | set(counts[False])
+    letters = sum(len(g) == 1 for g in model)
+
+    def ratio(gram):
+        of = {side: sum(n for g, n in counts[side].items() if g[:-1] == gram[:-1]) for side in counts}
+        yes, no = ((counts[side][gram] + urls.SMOOTHING) / (of[side] + urls.SMOOTHING * letters) for side in (True, False))
+        return math.log(yes / no)
+
+    asked = ["http://a.net/ads", "http://b.com/x", "ftp://ü"]
+    table = urls.learn_ratio(spark.createDataFrame(known, "url string, accepted boolean"))
+    scores = urls.score_urls(spark.createDataFrame([*enumerate(asked)], "id long, url string"), table)
+    found = {r["id"]: r["score"] for r in scores.collect()}
+    for i, url in enumerate(asked):
+        shifts = [ratio(g) - (ratio(g[1:]) if len(g) > 1 else 0) for g in grams(url) if g in model]
+        assert math.isclose(found[i], sum(shifts) / len(url), abs_tol=1e-9)
