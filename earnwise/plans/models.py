@@ -492,12 +492,12 @@ def holdout_answers(
     return csv_sink.read_answers(train.sparkSession, output, "instance", "income")
 
 
-def holdout_predict(
+def holdout_fit(
     train: DataFrame, score: DataFrame, settings: TreeSettings = TreeSettings(), patience: int = PATIENCE,
     carry: list[str] = (),
-) -> DataFrame:
-    """Fit on ``train`` with early stopping; the key, the columns in ``carry`` and the prediction of
-    every row of ``score``. Fails when no train row has an income."""
+) -> tuple[GBTRegressionModel, DataFrame]:
+    """The model fitted on ``train`` with early stopping, and the assembled rows of ``score``, which keep the
+    key and the columns in ``carry``. Fails when no train row has an income."""
     spark = train.sparkSession
     if train.where(F.col(LABEL).isNotNull()).isEmpty():
         raise ValueError("no train row has an income, so there is nothing to fit")
@@ -517,7 +517,16 @@ def holdout_predict(
     for i in range(0, len(mae), CURVE_PERIOD):
         log.info("holdout validation round %d: MAE %.2f RMSE %.2f", i, mae[i], math.sqrt(mse[i]))
     parts.release()
-    return es.model.transform(parts.assemble(feats.where(F.col(ORIGIN) == "score"))).select(KEY, *carry, "prediction")
+    return es.model, parts.assemble(feats.where(F.col(ORIGIN) == "score"))
+
+
+def holdout_predict(
+    train: DataFrame, score: DataFrame, settings: TreeSettings = TreeSettings(), patience: int = PATIENCE,
+    carry: list[str] = (),
+) -> DataFrame:
+    """The key, the columns in ``carry`` and the prediction of every row of ``score`` (see ``holdout_fit``)."""
+    model, rows = holdout_fit(train, score, settings, patience, carry)
+    return model.transform(rows).select(KEY, *carry, "prediction")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,11 +1,9 @@
 """Running mean income per category value, kept current while train rows arrive.
 
 A streaming aggregation keeps the sum and count of income per ``(column_name, value)`` in the
-state store. After each micro-batch the values whose totals changed are published under
-``changes/batch=<id>`` (update mode), so a batch costs what it touched, not the size of the whole
-lookup. The current lookup is, per value, its newest published totals. Every arriving row counts,
-repeats included, so the final lookup equals the batch group means over the same rows, whatever
-the arrival order.
+state store. After each micro-batch the whole updated lookup is published under
+``lookup/batch=<id>``; readers take the newest one. Every arriving row counts, repeats included,
+so the final lookup equals the batch group means over the same rows, whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -28,16 +26,11 @@ def running_sums(stream: DataFrame, columns: list[str] = ENCODED_COLUMNS, label:
 def run_group_means(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Fold every train file that has arrived into the running sums and publish the lookup."""
     sums = running_sums(file_stream(spark, source, SURVEY_SCHEMA, files_per_batch))
-    run_available(
-        sums.writeStream.outputMode("update").foreachBatch(per_batch_writer(f"{output}/changes")), checkpoint
-    )
+    run_available(sums.writeStream.outputMode("complete").foreachBatch(per_batch_writer(f"{output}/lookup")), checkpoint)
 
 
 def current_lookup(spark: SparkSession, output: str) -> DataFrame:
-    """The lookup as published so far: column_name, value, mean_income, n.
-
-    Each value's newest totals are picked by one aggregation over the change log.
-    """
-    changes = spark.read.parquet(f"{output}/changes")
-    newest = changes.groupBy("column_name", "value").agg(F.max_by(F.struct("income_sum", "n"), "batch").alias("t"))
-    return newest.select("column_name", "value", (F.col("t.income_sum") / F.col("t.n")).alias("mean_income"), F.col("t.n").alias("n"))
+    """The lookup as last published: column_name, value, mean_income, n."""
+    published = spark.read.parquet(f"{output}/lookup")
+    newest = published.agg(F.max("batch")).first()[0]
+    return published.where(F.col("batch") == newest).select("column_name", "value", (F.col("income_sum") / F.col("n")).alias("mean_income"), "n")

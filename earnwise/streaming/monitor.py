@@ -1,8 +1,9 @@
 """Flagging arriving score rows whose categories were never seen in training.
 
-The seen values are read once from the train table and materialised; each of the eight columns is
-checked with a left join of the stream to that column's seen values (broadcast when its measured
-size allows). Flags go to a Parquet file sink, exactly-once across restarts.
+The seen values are read once from the train table and saved beside the checkpoint, where every later
+run finds them. Each of the eight columns is checked with a left join of the stream to that column's
+seen values (broadcast when its measured size allows). Flags go to a Parquet file sink, exactly-once
+across restarts.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnwise.operators.joins import maybe_broadcast, measure_lookups
-from earnwise.operators.reports import seen_values
+from earnwise.operators.encoding import unpivot_values
 from earnwise.schema import ENCODED_COLUMNS, KEY, SURVEY_SCHEMA
-from earnwise.streaming.common import file_stream, run_available
+from earnwise.streaming.common import file_stream, is_written, run_available
 
 
 def unseen_flags(rows: DataFrame, seen: DataFrame, columns: list[str] = ENCODED_COLUMNS) -> DataFrame:
@@ -36,11 +37,21 @@ def unseen_flags(rows: DataFrame, seen: DataFrame, columns: list[str] = ENCODED_
     )
 
 
+def saved_seen_values(spark: SparkSession, train: DataFrame, folder: str) -> DataFrame:
+    """The values seen in ``train`` at the first call; later ones read what that call saved in ``folder``."""
+    if not is_written(spark, folder):
+        seen = unpivot_values(train, ENCODED_COLUMNS, []).where(F.col("value").isNotNull()).distinct()
+        seen.write.mode("append").parquet(folder)
+    # A first run that was stopped while it wrote may have left some values, which then occur twice.
+    return spark.read.parquet(folder).distinct()
+
+
 def run_unseen_flags(
     spark: SparkSession, train: DataFrame, source: str, output: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
-    """Flag every score file that has arrived against the train table's seen values."""
-    flags = unseen_flags(file_stream(spark, source, SURVEY_SCHEMA, files_per_batch), seen_values(train))
+    """Flag every score file that has arrived against the values that ``train`` held at the first run."""
+    seen = saved_seen_values(spark, train, f"{checkpoint.rstrip('/')}-seen-values")
+    flags = unseen_flags(file_stream(spark, source, SURVEY_SCHEMA, files_per_batch), seen)
     run_available(flags.writeStream.format("parquet").option("path", output), checkpoint)
 
 

@@ -9,13 +9,14 @@ from earnwise.operators import dedupe, encoding
 from earnwise.operators.reports import seen_values
 from earnwise.plans import scoring
 from earnwise.sources.csv_lines import ingest_lines
-from earnwise.sources.survey import read_lines, read_pair, read_train
+from earnwise.sources.survey import read_interviews, read_lines, read_pair, read_train
 from earnwise.streaming import dedupe as sdedupe
 from earnwise.streaming import ingest as singest
 from earnwise.streaming import lookups as slookups
 from earnwise.streaming import monitor as smonitor
+from earnwise.streaming import overdue as soverdue
 from earnwise.streaming import scoring as sscoring
-from tests.helpers import same_rows
+from tests.helpers import duck, same_rows
 
 
 def _arrive_in_two_legs(df, order_col, folder, run):
@@ -101,3 +102,45 @@ def test_replayed_batch_replaces_its_own_output(spark, small, tmp_path):
     for _ in range(2):
         write_ingested(result, str(tmp_path / "ingest" / "batch=3"), mode="overwrite")
     assert read_accepted(spark, str(tmp_path / "ingest")).count() == result.accepted.count()
+
+
+def test_overdue_alerts_are_raised_and_completed(spark, small, tmp_path):
+    records, interviews = read_train(spark, small), read_interviews(spark, small)
+    asked, loaded, out, cp = (str(tmp_path / x) for x in ("interviews", "records", "out", "cp"))
+    want = duck(small).execute(soverdue.OVERDUE_RECORDS_SQL).df()
+    # All interviews arrive at once; the first run ends just before the last overdue record comes.
+    early = F.coalesce(F.col("received_at") < F.lit(want["received_at"].max().to_pydatetime()), F.lit(True))
+    interviews.write.parquet(asked)
+    records.where(early).write.mode("append").parquet(loaded)
+    soverdue.run_overdue_records(spark, asked, loaded, out, cp)
+    first = {r.instance: r for r in soverdue.overdue_records(spark, out).collect()}
+    assert first and all(r.received_at is None or r.received_at > r.deadline for r in first.values())
+    records.where(~early).repartition(2).write.mode("append").parquet(loaded)
+    for _ in range(2):
+        soverdue.run_overdue_records(spark, asked, loaded, out, cp)
+    got = soverdue.overdue_records(spark, out)
+    assert same_rows(got.toPandas(), want) is None
+    completed = {r.instance for r in got.collect() if r.received_at is not None}
+    assert first.keys() <= {r.instance for r in got.collect()}
+    assert any(r.received_at is None and k in completed for k, r in first.items())
+
+
+def test_seen_values_are_read_once(spark, small, tmp_path):
+    train, score = read_pair(spark, small)
+    source, out, cp = (str(tmp_path / x) for x in ("source", "out", "cp"))
+    score.write.parquet(source)
+    smonitor.run_unseen_flags(spark, train, source, out, cp)
+    score.withColumn("instance", -F.col("instance")).write.mode("append").parquet(source)
+    # Values that the train table lost since then still count as seen.
+    smonitor.run_unseen_flags(spark, train.limit(0), source, out, cp)
+    flags = smonitor.flagged_rows(spark, out).groupBy(F.abs("instance").alias("i"), "received_at").agg(F.count_distinct("n_unseen").alias("n"))
+    assert flags.where("n > 1").isEmpty()
+
+
+def test_whole_lookup_is_published_after_each_batch(spark, small, tmp_path):
+    train = read_train(spark, small)
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    train.repartition(3).write.parquet(source)
+    slookups.run_group_means(spark, source, out, str(tmp_path / "cp"))
+    sizes = [r["count"] for r in spark.read.parquet(f"{out}/lookup").groupBy("batch").count().orderBy("batch").collect()]
+    assert len(sizes) >= 3 and sizes == sorted(sizes) and sizes[-1] == encoding.group_mean(train).count()
