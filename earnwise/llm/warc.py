@@ -12,6 +12,7 @@ import hashlib
 import io
 import json
 import posixpath
+import re
 import struct
 import uuid
 import zlib
@@ -157,6 +158,16 @@ class Written(WriterCommitMessage):
     files: list[str]
 
 
+def store_address(path: str) -> str:
+    """The address as the file library names it: Spark's connectors call the same S3 store ``s3a`` or ``s3n``."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
+def file_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The store behind a folder's address, and the folder's path in it."""
+    return fs.FileSystem.from_uri(store_address(path))
+
+
 class ArchiveReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.path, self.payloads = options["path"], options.get("payloads", "true").lower() == "true"
@@ -172,7 +183,7 @@ class ArchiveReader(DataSourceReader):
 
     def partitions(self) -> Sequence[InputPartition]:
         """The files that finished writes list, or every archive where none does."""
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = file_store(self.path)
         names = [f.path for f in store.get_file_info(fs.FileSelector(path, allow_not_found=True)) if f.type == fs.FileType.File]
         lists = [n for n in names if posixpath.basename(n).startswith(MANIFEST)]
         if lists:
@@ -181,7 +192,7 @@ class ArchiveReader(DataSourceReader):
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if partition.path:
-            store, _ = fs.FileSystem.from_uri(self.path)
+            store, _ = file_store(self.path)
             with store.open_input_file(partition.path) as raw:
                 yield from read_records(io.BufferedReader(raw, 1 << 20), self.wanted, self.payloads)
 
@@ -193,7 +204,7 @@ class ArchiveWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = file_store(self.path)
         store.create_dir(path, recursive=True)
         names, out = [], None
         for batch in iterator:
@@ -209,13 +220,13 @@ class ArchiveWriter(DataSourceArrowWriter):
         return Written(names)
 
     def commit(self, messages: list[Written | None]) -> None:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = file_store(self.path)
         store.create_dir(path, recursive=True)
         with store.open_output_stream(posixpath.join(path, f"{MANIFEST}{uuid.uuid4().hex}.json")) as out:
             out.write(json.dumps([f for m in messages if m for f in m.files]).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = file_store(self.path)
         for name in (f for m in messages if m for f in m.files):
             store.delete_file(posixpath.join(path, name))
 

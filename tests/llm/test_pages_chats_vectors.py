@@ -120,3 +120,9 @@ def test_url_scores_equal_a_plain_model(spark, monkeypatch):
     for i, url in enumerate(asked):
         shifts = [ratio(g) - (ratio(g[1:]) if len(g) > 1 else 0) for g in grams(url) if g in model]
         assert math.isclose(found[i], sum(shifts) / len(url), abs_tol=1e-9)
+
+
+def test_archive_addresses_of_spark_connectors():
+    assert warc.store_address("s3a://bucket/a/s3a://b") == "s3://bucket/a/s3a://b"
+    assert warc.store_address("s3n://bucket/a") == "s3://bucket/a"
+    assert all(warc.store_address(p) == p for p in ("/tmp/a", "file:///tmp/a", "hdfs://host/a", "s3://bucket/a"))
