@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earnwise.plans import models, scoring
 from earnwise.plans.stages import load_unit
+from earnwise.session import training_partitions
 from earnwise.sources.survey import read_pair
 
 SMALL = models.TreeSettings(rounds=8, depth=4)
@@ -128,3 +129,9 @@ def test_predictions_do_not_depend_on_row_order(spark, data_dir):
         assert parts.fit.count() > 10_000
         found.append({(r.instance, r.income): r.prediction for r in models.gbt_validation_predict(parts, models.TreeSettings(rounds=3, depth=4)).collect()})
     assert found[0] == found[1]
+
+
+def test_training_partitions_grow_only_once_they_are_large():
+    assert [training_partitions(n) for n in (0, 1, 25_000, 25_001, 187_500)] == [1, 1, 1, 2, 8]
+    assert training_partitions(1_900_000) == training_partitions(19_000_000) == 24
+    assert training_partitions(120_000_000) == 120
