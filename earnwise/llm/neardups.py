@@ -5,7 +5,9 @@ signature keeps the shingle that arrives first, and a text is finished once no l
 register. Two texts agree in a register with their probability Jaccard similarity. Texts that agree in a
 whole band are candidates; two leaders of each bucket are compared with its texts by exact Jaccard
 similarity, and linked texts form classes. Buckets that still hold several classes are split by further bands
-and get new leaders, a fixed number of times, so the work grows with a bucket's size and not with its square.
+and get new leaders, a fixed number of times, which joins most texts in work that grows with a bucket's size.
+At last all candidates that are still in different classes are compared, save those that share too few shingles
+with all other texts together to be similar to one of them.
 """
 
 from __future__ import annotations
@@ -153,6 +155,12 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
 
+def _with_several_classes(rows: DataFrame) -> DataFrame:
+    """The rows (bucket, root, ...) of buckets that hold several classes."""
+    several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
+    return rows.join(several, "bucket")
+
+
 def _buckets(texts: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """Rows (id, bucket, near, root) of the texts (id, bands, near) in buckets that hold several classes.
 
@@ -161,11 +169,40 @@ def _buckets(texts: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """
     second = F.expr(f"transform(bands, (x, i) -> xxhash64(x, bands[(i + {turn}) % {BANDS}]))") if turn else F.col("bands")
     rows = texts.join(roots, "id", "left").select("id", "near", F.coalesce("root", "id").alias("root"), F.explode(second).alias("bucket"))
-    several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
-    return cut_lineage(rows.join(several, "bucket"), "buckets")
+    return cut_lineage(_with_several_classes(rows), "buckets")
+
+
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """Rows (id, size, shared): how many shingles each set has, and how many of them some other set has too."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                hashes = np.frombuffer(held, np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), id, np.int64)), pa.array(hashes)], ["id", "shingle"])
+
+    owners = sets.select("id", "shingles").mapInArrow(spread, "id long, shingle int").groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    alone = owners.filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    size = (F.octet_length("shingles") / 4).cast("long")
+    return sets.select("id", size.alias("size")).join(alone, "id", "left").select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
+def _pairs_left(rows: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of different classes in a common bucket that can still have the given similarity.
+
+    Similar sets of m and n shingles have at least ``least / (1 + least) * (m + n)`` in common, so neither has
+    fewer that occur in other sets at all.
+    """
+    counts = shared_shingles(sets.join(rows.select("id").distinct(), "id", "left_semi"))
+    rows = cut_lineage(_with_several_classes(rows.join(counts.filter(F.col("shared") >= least * F.col("size") - 1e-6), "id")), "compared-buckets")
+    # Most texts of a large bucket are in one class, which need not be compared with itself.
+    main = rows.groupBy("bucket").agg(F.max_by("root", F.struct("near", "root")).alias("main"))
+    left = rows.join(main, "bucket").filter("root <> main").select("bucket", *[F.col(c).alias(f"left_{c}") for c in ("id", "root", "size", "shared")])
+    common = (1 + least) * F.least("shared", "left_shared") >= least * (F.col("size") + F.col("left_size")) - 1e-6
+    return left.join(rows, "bucket").filter((F.col("root") != F.col("left_root")) & common).select(F.least("id", "left_id").alias("a"), F.greatest("id", "left_id").alias("b"))
 
 
-def _linked_classes(texts: DataFrame, sets: DataFrame, least: float, turns: int, exhaustive: bool) -> DataFrame:
+def _linked_classes(texts: DataFrame, sets: DataFrame, least: float, turns: int) -> DataFrame:
     """The classes (id, root) that the links between texts (id, bands) of a common bucket form."""
     members = texts.select("id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
@@ -173,11 +210,10 @@ def _linked_classes(texts: DataFrame, sets: DataFrame, least: float, turns: int,
     texts = cut_lineage(texts.join(near, "id"), "neighbours")
     sets = cut_lineage(sets.join(near.select("id"), "id", "left_semi"), "compared-sets")
     roots = texts.select("id", F.col("id").alias("root")).limit(0)
-    pair = [F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")]
-    for turn in range(turns + exhaustive):
-        rows = _buckets(texts, roots, 0 if turn == turns else turn)
+    for turn in range(turns + 1):
+        rows = _buckets(texts, roots, turn % turns if turns else 0)
         if turn == turns:
-            pairs = rows.join(rows.select("bucket", F.col("id").alias("leader"), F.col("root").alias("led")), "bucket")
+            pairs = _pairs_left(rows, sets, least)
         else:
             # The text with the most neighbours leads each bucket, since it is the likeliest one that others were
             # copied from, and a random one for those that are less like it.
@@ -185,8 +221,8 @@ def _linked_classes(texts: DataFrame, sets: DataFrame, least: float, turns: int,
             other = F.max_by(F.struct("id", "root"), F.struct(F.xxhash64("id", "bucket"), "id"))
             leaders = rows.groupBy("bucket").agg(F.array_distinct(F.array(central, other)).alias("leaders"))
             leaders = leaders.select("bucket", F.inline("leaders")).toDF("bucket", "leader", "led")
-            pairs = rows.join(leaders, "bucket")
-        links = linked_pairs(pairs.filter("root <> led").select(*pair).distinct(), sets, least)
+            pairs = rows.join(leaders, "bucket").filter("root <> led").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
+        links = linked_pairs(pairs.distinct(), sets, least)
         before, roots = roots, components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
         release(rows)
         release(before)
@@ -194,15 +230,14 @@ def _linked_classes(texts: DataFrame, sets: DataFrame, least: float, turns: int,
 
 
 def duplicate_classes(
-    docs: DataFrame, least: float = SIMILARITY, turns: int = TURNS, exhaustive: bool = False, id: str = "doc_id", text: str = "text"
+    docs: DataFrame, least: float = SIMILARITY, turns: int = TURNS, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The class of every row of ``docs``: its id and ``class_id``, the smallest id of its class.
 
     Words are compared without case and punctuation. Equal texts always share a class; others do if a chain
-    of links of at least ``least`` leads from one to the other. A few links at the edge of large, loose groups can
-    be missed; with ``exhaustive`` all pairs of different classes that share a band are compared at last, whose
-    number grows with the square of a group's size. Texts without a word are alone in their class,
-    and rows without an id have none. Repeated rows get the same class; other columns are not read.
+    of links of at least ``least`` leads from one to the other. No link between texts that share a band is missed,
+    whatever the number of ``turns`` that look for the common ones first. Texts without a word are alone in their
+    class, and rows without an id have none. Repeated rows get the same class; other columns are not read.
     """
     rows = in_small_batches(docs).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = rows.mapInArrow(lambda batches: (out for b in batches if len(b) for out in _signed(b)), "id long, copy binary, bands array<long>, shingles binary")
@@ -211,7 +246,7 @@ def duplicate_classes(
     copies = cut_lineage(signed.select("id", "copy").join(firsts, "copy", "left").select("id", F.coalesce("first", "id").alias("first"), "copy"), "copies")
     single = copies.filter("id = first and copy is not null").select("id").distinct()
     texts = signed.select("id", "bands").join(single, "id").dropDuplicates(["id"])
-    roots = _linked_classes(texts, signed.select("id", "shingles"), least, turns, exhaustive)
+    roots = _linked_classes(texts, signed.select("id", "shingles"), least, turns)
     release(signed)
     return copies.join(roots.select(F.col("id").alias("first"), "root"), "first", "left").select(F.col("id").alias(id), F.coalesce("root", "first").alias("class_id"))
 

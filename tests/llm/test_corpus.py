@@ -148,6 +148,14 @@ def test_copies_with_edits_of_their_own_join_the_original(spark):
     assert {r["doc_id"]: r["class_id"] for r in classes} == {i: min(i, 1) for i in range(400)}
 
 
+def test_no_link_is_lost_in_a_large_group_of_unlike_texts(spark):
+    # All texts share most words, and only those of one pair share enough of them.
+    common = prose(70, 168)
+    texts = [(i, " ".join(common + prose(7000 + i // 2, 16) + prose(8000 + i, 16))) for i in range(600)]
+    classes = neardups.duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in classes} == {i: i - i % 2 for i in range(600)}
+
+
 def test_links_form_chains(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(1, 40)] + [(100, 90), (90, 95)], "a long, b long")
     assert {(r["id"], r["root"]) for r in neardups.components(links).collect()} == {(i, 1) for i in range(2, 41)} | {(100, 90), (95, 90)}
