@@ -156,6 +156,13 @@ def test_no_link_is_lost_in_a_large_group_of_unlike_texts(spark):
     assert {r["doc_id"]: r["class_id"] for r in classes} == {i: i - i % 2 for i in range(600)}
 
 
+def test_one_text_of_each_pair_is_kept_in_a_large_group_of_unlike_texts(spark):
+    common = prose(71, 168)
+    texts = [(i, " ".join(common + prose(7000 + i // 2, 16) + prose(8000 + i, 16))) for i in range(600)]
+    kept = neardups.keep_one_of_each(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 600, 2))
+
+
 def test_links_form_chains(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(1, 40)] + [(100, 90), (90, 95)], "a long, b long")
     assert {(r["id"], r["root"]) for r in neardups.components(links).collect()} == {(i, 1) for i in range(2, 41)} | {(100, 90), (95, 90)}
