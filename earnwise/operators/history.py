@@ -29,9 +29,10 @@ def record_history(deliveries: DataFrame) -> DataFrame:
     days = times.groupBy(KEY, "day").agg(F.min(ARRIVED).alias("first")).withColumn("next_day", next_day)
     later = F.lead(ARRIVED).over(Window.partitionBy(KEY, "day").orderBy(ARRIVED))
     spans = times.withColumn("later", later).join(days, [KEY, "day"]).select(KEY, ARRIVED, F.coalesce("later", "next_day").alias("valid_to"))
-    several = rows.groupBy(KEY, ARRIVED).agg((F.count(F.lit(1)) > 1).alias("conflict"))
-    return rows.join(spans.join(several, [KEY, ARRIVED]), [KEY, ARRIVED]).select(
-        *RECORD, "copies", F.col(ARRIVED).alias("valid_from"), "valid_to", "conflict"
+    # The join has already brought the rows of one instance and load time together, so counting them moves nothing.
+    conflict = F.count(F.lit(1)).over(Window.partitionBy(KEY, ARRIVED)) > 1
+    return rows.join(spans, [KEY, ARRIVED]).select(
+        *RECORD, "copies", F.col(ARRIVED).alias("valid_from"), "valid_to", conflict.alias("conflict")
     )
 
 
