@@ -1,0 +1,325 @@
+"""Boosted trees that can be judged while they grow: binned features, one pass over the rows for each tree level.
+
+Every feature is cut into few bins, so a row takes a byte for each of them. Tasks sum the rows of each open node by
+bin, the sums are added up in a shuffle, and only the best split of each node reaches the driver. Boosting goes on
+from the rows' present predictions, so looking at the validation error in between costs no second fit. The result is
+a model of MLlib, grown by MLlib's rules for bins, splits and residuals.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earnwise.session import checkpoint_root, scratch_folder
+
+# Rows that bins are chosen on, and rows handled at once.
+BIN_ROWS, BLOCK_ROWS = 10_000, 1 << 17
+# Nodes whose sums are added up together.
+NODES = 16
+# Tasks that rows are dealt over until each has a million: every tree level waits for all of them.
+TASKS = 12
+# Boosting rounds between two looks at the validation error, and between two checkpoints of the predictions.
+STEP = 10
+
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass
+class Tree:
+    """Nodes by number: what they split on, their left child (the right one follows; 0 for a leaf) and their rows'
+    count, sum and sum of squares."""
+
+    feature: list[int] = field(default_factory=lambda: [0])
+    cut: list[int] = field(default_factory=lambda: [0])
+    child: list[int] = field(default_factory=lambda: [0])
+    gain: list[float] = field(default_factory=lambda: [-1.0])
+    sums: list[np.ndarray] = field(default_factory=lambda: [np.zeros(3)])
+    levels: int = 0
+
+    def split(self, node: int, gain: float, feature: int, cut: int, left: np.ndarray, right: np.ndarray) -> int:
+        """Splits a leaf and returns the number of its left child."""
+        first = len(self.child)
+        self.gain[node], self.feature[node], self.cut[node], self.child[node] = gain, feature, cut, first
+        for sums in (left, right):
+            for values, new in ((self.feature, 0), (self.cut, 0), (self.child, 0), (self.gain, -1.0), (self.sums, sums)):
+                values.append(new)
+        return first
+
+    def places(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """What :func:`node_of` needs."""
+        return np.array(self.feature), np.array(self.cut), np.array(self.child), self.levels
+
+    def values(self) -> np.ndarray:
+        return np.array([s[1] / s[0] if s[0] else 0.0 for s in self.sums])
+
+
+def node_of(bins: np.ndarray, places: tuple[np.ndarray, np.ndarray, np.ndarray, int]) -> np.ndarray:
+    """The node that each row (column of ``bins``) has reached."""
+    feature, cut, child, levels = places
+    at, rows = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
+    for _ in range(levels):
+        below = child[at]
+        at = np.where(below > 0, below + (bins[feature[at], rows] > cut[at]), at)
+    return at
+
+
+def impurity(sums: np.ndarray) -> np.ndarray:
+    """Variance, given count, sum and sum of squares along the first axis."""
+    return (sums[2] - sums[1] * sums[1] / sums[0]) / sums[0]
+
+
+def best_splits(sums: np.ndarray) -> list[tuple[float, int, int, np.ndarray, np.ndarray]]:
+    """The gain, feature, last bin on the left, and both sides' sums of the best split of each node.
+
+    ``sums`` has the axes node, statistic, feature and bin.
+    """
+    sums = sums.swapaxes(0, 1)
+    whole, left = sums[:, :, 0].sum(axis=2)[:, :, None, None], sums.cumsum(axis=3)[..., :-1]
+    right = whole - left
+    with np.errstate(all="ignore"):
+        gain = impurity(whole) - (left[0] * impurity(left) + right[0] * impurity(right)) / whole[0]
+    gain[(left[0] < 1) | (right[0] < 1)] = -np.inf
+    out = []
+    for i, at in enumerate(gain.reshape(len(gain), -1).argmax(axis=1)):
+        feature, cut = divmod(int(at), gain.shape[2])
+        out.append((float(gain[i, feature, cut]), feature, cut, left[:, i, feature, cut], right[:, i, feature, cut]))
+    return out
+
+
+def _level_sums(
+    part: int, blocks: Iterator[Block], width: int, places: tuple, slot: np.ndarray, count: int, seed: int, share: float, first: bool
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The sums of this partition's rows for the ``count`` open nodes, in groups of nodes."""
+    total = None
+    for i, (bins, label, fitted) in enumerate(blocks):
+        if total is None:
+            total = np.zeros((count, 3, len(bins), width))
+        target = label if first else 2 * (label - fitted)
+        # Rows of closed nodes, and those that a tree leaves out, are summed in one more node, which is dropped.
+        node = slot[node_of(bins, places)]
+        if share < 1:
+            node[np.random.default_rng((seed, part, i)).random(len(node)) >= share] = count
+        cell, squares = node * width, target * target
+        for f, column in enumerate(bins):
+            at = cell + column
+            for s, values in enumerate((None, target, squares)):
+                total[:, s, f] += np.bincount(at, values, (count + 1) * width)[: count * width].reshape(count, width)
+    if total is not None:
+        for start in range(0, count, NODES):
+            yield start // NODES, total[start : start + NODES]
+
+
+def grow(blocks: RDD, width: int, depth: int, seed: int, share: float = 1.0, first: bool = False) -> Tree:
+    """One tree on a random ``share`` of the rows: on their labels if it is the ``first``, else on what is left of them."""
+    tree, nodes = Tree(), [0]
+    for level in range(depth):
+        if not nodes:
+            break
+        slot = np.full(len(tree.child), len(nodes))
+        slot[nodes] = np.arange(len(nodes))
+        sums = partial(
+            _level_sums, width=width, places=tree.places(), slot=slot, count=len(nodes), seed=seed, share=share, first=first
+        )
+        groups = min(-(-len(nodes) // NODES), blocks.getNumPartitions())
+        added = blocks.mapPartitionsWithIndex(sums).reduceByKey(np.add, groups, int).mapValues(best_splits)
+        found = [split for _, splits in sorted(added.collect(), key=lambda group: group[0]) for split in splits]
+        below = []
+        for node, (gain, feature, cut, left, right) in zip(nodes, found, strict=True):
+            if level == 0:
+                tree.sums[0] = left + right
+            if gain > 0:
+                child = tree.split(node, gain, feature, cut, left, right)
+                below += [child + k for k, s in enumerate((left, right)) if abs(impurity(s)) > np.finfo(float).eps]
+                tree.levels = level + 1
+        nodes = below
+    return tree
+
+
+def feature_cuts(rows: DataFrame, features: str, max_bins: int, seed: int, n: int) -> list[np.ndarray]:
+    """For each feature the values that part its bins: all midpoints of neighbouring values if they are few, else
+    those that part a sample into bins of about equal size."""
+    most = max(BIN_ROWS, max_bins**2)
+    sample = rows if n <= most else rows.sample(most / n, seed)
+    values = np.array([r[0] for r in sample.select(vector_to_array(features)).collect()], float)
+    cuts = []
+    for column in values.T:
+        distinct, counts = np.unique(column, return_counts=True)
+        middle = (distinct[1:] + distinct[:-1]) / 2
+        if len(middle) >= max_bins:
+            stride, reached, chosen = len(column) / max_bins, np.cumsum(counts), []
+            for i in range(len(middle)):
+                goal = stride * (len(chosen) + 1)
+                if abs(reached[i] - goal) < abs(reached[i + 1] - goal):
+                    chosen.append(i)
+            middle = middle[chosen]
+        cuts.append(middle)
+    return cuts
+
+
+def binned(rows: DataFrame, features: str, label: str, cuts: list[np.ndarray], n: int) -> RDD:
+    """The rows in blocks of binned features, labels and predictions (0 so far)."""
+
+    def packed(found: list[tuple[np.ndarray, np.ndarray]]) -> Block:
+        labels = np.concatenate([y for _, y in found])
+        return np.concatenate([x for x, _ in found], axis=1), labels, np.zeros(len(labels))
+
+    def to_bins(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(cuts))
+            bins = np.array([np.searchsorted(c, v) for c, v in zip(cuts, values.T, strict=True)], np.uint16)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([bins.tobytes()], pa.binary()), pa.array([batch.column(1).to_numpy(zero_copy_only=False).tobytes()], pa.binary())],
+                ["bins", "label"],
+            )
+
+    def to_blocks(found):
+        held, size = [], 0
+        for bins, label in found:
+            y = np.frombuffer(label, np.float64)
+            x = np.frombuffer(bins, np.uint16).reshape(len(cuts), len(y))
+            held.append((x.astype(np.uint8) if max(map(len, cuts)) < 256 else x, y))
+            size += len(y)
+            if size >= BLOCK_ROWS:
+                yield packed(held)
+                held, size = [], 0
+        if held:
+            yield packed(held)
+
+    chosen = rows.select(vector_to_array(features).alias("x"), F.col(label).cast("double").alias("y"))
+    packed_rows = chosen.mapInArrow(to_bins, "bins binary, label binary").rdd
+    return (packed_rows.coalesce(TASKS) if n < TASKS * 1_000_000 else packed_rows).mapPartitions(to_blocks)
+
+
+def _boost(blocks: Iterator[Block], grown: list[tuple]) -> Iterator[Block]:
+    for bins, label, fitted in blocks:
+        for places, values in grown:
+            fitted = fitted + values[node_of(bins, places)]
+        yield bins, label, fitted
+
+
+def _errors(blocks: Iterator[Block], grown: list[tuple]) -> Iterator[np.ndarray]:
+    """Rows, and the sum of absolute errors after each of the trees."""
+    total = np.zeros(len(grown) + 1)
+    for bins, label, fitted in blocks:
+        total[0] += len(label)
+        for i, (places, values) in enumerate(grown, 1):
+            fitted = fitted + values[node_of(bins, places)]
+            total[i] += np.abs(label - fitted).sum()
+    yield total
+
+
+class Predictions:
+    """Binned rows in memory with their present predictions, which every new tree moves on."""
+
+    def __init__(self, blocks: RDD):
+        self.blocks, self.turns, self.saved = blocks.persist(StorageLevel.MEMORY_AND_DISK), 0, None
+        self.before: list[RDD] = []
+
+    def add(self, grown: list[tuple]) -> None:
+        self.before.append(self.blocks)
+        self.blocks = self.blocks.mapPartitions(partial(_boost, grown=grown)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.turns += 1
+        if self.turns % STEP == 0:
+            # Otherwise the plan of a late round would hold all trees before it.
+            self.blocks.checkpoint()
+
+    def settle(self) -> None:
+        """Gives back the memory and disk of earlier predictions, once the present ones were computed."""
+        for old in self.before:
+            old.unpersist()
+        self.before = []
+        if self.blocks.isCheckpointed() and (now := self.blocks.getCheckpointFile()) != self.saved:
+            self.drop_saved()
+            self.saved = now
+
+    def drop_saved(self) -> None:
+        if self.saved:
+            context = self.blocks.context
+            folder = context._jvm.org.apache.hadoop.fs.Path(self.saved)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def release(self) -> None:
+        self.settle()
+        self.blocks.unpersist()
+        self.drop_saved()
+
+
+def as_model(
+    learner: GBTRegressor, trees: list[Tree], weights: list[float], cuts: list[np.ndarray], spark: SparkSession
+) -> GBTRegressionModel:
+    """The trees as a model of MLlib, by way of the tables that its models are saved in."""
+    path = scratch_folder(spark, "trees")
+    settings = {
+        "timestamp": int(time.time() * 1000),
+        "sparkVersion": spark.version,
+        "paramMap": {p.name: v for p, v in learner._paramMap.items()},
+        "defaultParamMap": {p.name: v for p, v in learner._defaultParamMap.items()},
+    }
+    java = "org.apache.spark.ml.regression."
+    about = {"class": java + "GBTRegressionModel", "uid": learner.uid, "numFeatures": len(cuts), "numTrees": len(trees)} | settings
+    spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1).write.text(f"{path}/metadata")
+    one = {"class": java + "DecisionTreeRegressionModel", "uid": "tree", **settings, "paramMap": {}, "defaultParamMap": {}}
+    rows = [(i, json.dumps(one | {"uid": f"{learner.uid}_{i}"}), float(w)) for i, w in enumerate(weights)]
+    spark.createDataFrame(rows, "treeID int, metadata string, weights double").coalesce(1).write.parquet(f"{path}/treesMetadata")
+    nodes = []
+    for i, tree in enumerate(trees):
+        for n, (feature, cut, child, gain, sums) in enumerate(zip(tree.feature, tree.cut, tree.child, tree.gain, tree.sums, strict=True)):
+            split = (feature, [float(cuts[feature][cut])], -1) if child else (-1, [], -1)
+            mean, spread = (float(sums[1] / sums[0]), float(impurity(sums))) if sums[0] else (0.0, 0.0)
+            below = (child, child + 1) if child else (-1, -1)
+            nodes.append((i, (n, mean, spread, sums.tolist(), int(sums[0]), gain, *below, split)))
+    schema = (
+        "treeID int, nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, rawCount long, gain double, "
+        "leftChild int, rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
+    )
+    spark.createDataFrame(nodes, schema).coalesce(1).write.parquet(f"{path}/data")
+    return GBTRegressionModel.load(path)
+
+
+def fit_until(
+    learner: GBTRegressor, rows: DataFrame, validation: DataFrame, enough: Callable[[list[float]], bool]
+) -> tuple[GBTRegressionModel, list[float]]:
+    """The model that ``learner`` (squared loss) fits, and its mean absolute error on ``validation`` after each round.
+
+    Growth ends with the learner's rounds, or when ``enough`` accepts the errors so far, which it is asked after every
+    few rounds.
+    """
+    checkpoint_root(rows.sparkSession)
+    features, label, seed, n = learner.getFeaturesCol(), learner.getLabelCol(), learner.getSeed(), rows.count()
+    cuts = feature_cuts(rows, features, learner.getMaxBins(), seed, n)
+    width, share = max(map(len, cuts)) + 1, learner.getSubsamplingRate()
+    fitted, held = (Predictions(binned(df, features, label, cuts, n)) for df in (rows, validation))
+    trees, weights, curve, fresh = [], [], [], []
+    try:
+        while len(trees) < learner.getMaxIter():
+            tree = grow(fitted.blocks, width, learner.getMaxDepth(), seed + len(trees), share, first=not trees)
+            fitted.settle()
+            weights.append(learner.getStepSize() if trees else 1.0)
+            trees.append(tree)
+            fresh.append((tree.places(), tree.values() * weights[-1]))
+            fitted.add(fresh[-1:])
+            if len(fresh) == STEP or len(trees) == learner.getMaxIter():
+                errors = held.blocks.mapPartitions(partial(_errors, grown=fresh)).treeReduce(np.add)
+                held.settle()
+                curve += (errors[1:] / errors[0]).tolist()
+                if enough(curve):
+                    break
+                held.add(fresh)
+                fresh = []
+    finally:
+        fitted.release()
+        held.release()
+    return as_model(learner, trees, weights, cuts, rows.sparkSession), curve
