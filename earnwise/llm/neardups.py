@@ -6,8 +6,8 @@ register. Two texts agree in a register with their probability Jaccard similarit
 whole band are candidates; two leaders of each bucket are compared with its texts by exact Jaccard
 similarity, and linked texts form classes. Buckets that still hold several classes are split by further bands
 and get new leaders, a fixed number of times, which joins most texts in work that grows with a bucket's size.
-At last all candidates that are still in different classes are compared, save those that share too few shingles
-with all other texts together to be similar to one of them.
+At last the candidates that are still in different classes are compared, save those that cannot be similar by what
+each of them shares with the leader and with all other texts together.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnwise.llm.batches import in_small_batches
@@ -187,19 +187,77 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
     return sets.select("id", size.alias("size")).join(alone, "id", "left").select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
 
 
-def _pairs_left(rows: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def beside_leaders(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (id, lead, both, lead_size, added) of the pairs (id, lead).
+
+    ``both`` is the number of shingles that the text and its leader share, ``added`` those of the text that the
+    leader lacks.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(x, np.int32) for x in batch.column(2).to_pylist()]
+            led = [np.frombuffer(x, np.int32) for x in batch.column(3).to_pylist()]
+            added = [np.setdiff1d(x, y, assume_unique=True) for x, y in zip(own, led, strict=True)]
+            limits = np.cumsum([0, *map(len, added)])
+            columns = [
+                pa.array([len(x) - len(more) for x, more in zip(own, added, strict=True)], pa.int64()),
+                pa.array([len(y) for y in led], pa.int64()),
+                pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *added]))),
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "lead", "both", "lead_size", "added"])
+
+    led = sets.select(F.col("id").alias("lead"), F.col("shingles").alias("led"))
+    rows = pairs.join(sets.select("id", "shingles"), "id").join(led, "lead").select("id", "lead", "shingles", "led")
+    return rows.mapInArrow(compare, "id long, lead long, both long, lead_size long, added array<int>")
+
+
+def _across_classes(rows: DataFrame, least: float, alike: bool = False) -> DataFrame:
     """The pairs (a, b) of different classes in a common bucket that can still have the given similarity.
 
-    Similar sets of m and n shingles have at least ``least / (1 + least) * (m + n)`` in common, so neither has
-    fewer that occur in other sets at all.
+    With ``alike``, only those that can have it without a common shingle that their leader lacks.
     """
-    counts = shared_shingles(sets.join(rows.select("id").distinct(), "id", "left_semi"))
-    rows = cut_lineage(_with_several_classes(rows.join(counts.filter(F.col("shared") >= least * F.col("size") - 1e-6), "id")), "compared-buckets")
+    rows = _with_several_classes(rows)
     # Most texts of a large bucket are in one class, which need not be compared with itself.
-    main = rows.groupBy("bucket").agg(F.max_by("root", F.struct("near", "root")).alias("main"))
-    left = rows.join(main, "bucket").filter("root <> main").select("bucket", *[F.col(c).alias(f"left_{c}") for c in ("id", "root", "size", "shared")])
-    common = (1 + least) * F.least("shared", "left_shared") >= least * (F.col("size") + F.col("left_size")) - 1e-6
-    return left.join(rows, "bucket").filter((F.col("root") != F.col("left_root")) & common).select(F.least("id", "left_id").alias("a"), F.greatest("id", "left_id").alias("b"))
+    main = rows.groupBy("bucket").agg(F.max_by("root", F.struct("near", "root")).alias("most"))
+    left = rows.join(main, "bucket").filter("root <> most").select("bucket", *[F.col(c).alias(f"left_{c}") for c in ("id", "root", "size", "both", "more")])
+    common = F.least("both", "left_both")
+    if not alike:
+        common = common + F.least("more", "left_more")
+    possible = (1 + least) * common >= least * (F.col("size") + F.col("left_size")) - 1e-6
+    return left.join(rows, "bucket").filter((F.col("root") != F.col("left_root")) & possible).select(F.least("id", "left_id").alias("a"), F.greatest("id", "left_id").alias("b"))
+
+
+def _pairs_left(rows: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different classes, among them all of a common bucket that have the given similarity.
+
+    Similar sets of m and n shingles have at least ``least / (1 + least) * (m + n)`` in common, so neither has
+    fewer that occur in other sets at all. The texts of a large bucket mostly share the shingles of its leader, with
+    which all of them have been compared. A text that is not similar to the leader has too few of those to be similar
+    to another one of the leader's size or more, unless the two also share a shingle that the leader lacks. So
+    such texts meet by these shingles, and the whole bucket is compared only among texts smaller than the leader, and
+    among those that have less than half of their shingles from it.
+    """
+    leaders = rows.groupBy("bucket").agg(_central("id", "root").alias("l")).select("bucket", F.col("l.id").alias("lead"), F.col("l.root").alias("main"))
+    rows = cut_lineage(_with_several_classes(rows.join(leaders, "bucket").filter("id <> lead")), "led-buckets")
+    texts = rows.select(F.explode(F.array("id", "lead")).alias("id")).distinct()
+    counts = shared_shingles(sets.join(texts, "id", "left_semi")).filter(F.col("shared") >= least * F.col("size") - 1e-6)
+    rows = cut_lineage(_with_several_classes(rows.join(counts, "id")), "compared-buckets")
+    beside = cut_lineage(beside_leaders(rows.select("id", "lead").distinct(), sets), "beside-leaders")
+    rows = rows.join(beside.drop("added"), ["id", "lead"]).withColumn("more", F.col("shared") - F.col("both"))
+    mostly_led = 2 * F.col("both") >= F.col("size")
+    # A text similar to one that has half of its shingles from the leader has nearly as many of them.
+    partly_led = F.col("both") >= (least - 0.5) * least * F.col("size") - 1e-6
+    added = rows.drop("bucket").dropDuplicates(["id", "lead"]).filter(mostly_led | partly_led).join(beside.select("id", "lead", "added"), ["id", "lead"])
+    added = added.withColumn("bucket", F.explode("added")).withColumn("bucket", F.xxhash64("lead", "bucket")).drop("added")
+    pairs = _across_classes(added, least)
+    pairs = pairs.unionByName(_across_classes(rows.filter(~mostly_led), least))
+    return pairs.unionByName(_across_classes(rows.filter((F.col("root") != F.col("main")) | (F.col("size") < F.col("lead_size"))), least, alike=True))
+
+
+def _central(*columns: str) -> Column:
+    """The text with the most neighbours: the likeliest one that others were copied from."""
+    return F.max_by(F.struct(*columns), F.struct("near", F.xxhash64("id"), "id"))
 
 
 def _linked_classes(texts: DataFrame, sets: DataFrame, least: float, turns: int) -> DataFrame:
@@ -210,14 +268,15 @@ def _linked_classes(texts: DataFrame, sets: DataFrame, least: float, turns: int)
     texts = cut_lineage(texts.join(near, "id"), "neighbours")
     sets = cut_lineage(sets.join(near.select("id"), "id", "left_semi"), "compared-sets")
     roots = texts.select("id", F.col("id").alias("root")).limit(0)
+    # The last comparison relies on that with the leaders of whole bands.
+    turns = max(turns, 1)
     for turn in range(turns + 1):
-        rows = _buckets(texts, roots, turn % turns if turns else 0)
+        rows = _buckets(texts, roots, turn % turns)
         if turn == turns:
             pairs = _pairs_left(rows, sets, least)
         else:
-            # The text with the most neighbours leads each bucket, since it is the likeliest one that others were
-            # copied from, and a random one for those that are less like it.
-            central = F.max_by(F.struct("id", "root"), F.struct("near", F.xxhash64("id"), "id"))
+            # The text with the most neighbours leads each bucket, and a random one for those that are less like it.
+            central = _central("id", "root")
             other = F.max_by(F.struct("id", "root"), F.struct(F.xxhash64("id", "bucket"), "id"))
             leaders = rows.groupBy("bucket").agg(F.array_distinct(F.array(central, other)).alias("leaders"))
             leaders = leaders.select("bucket", F.inline("leaders")).toDF("bucket", "leader", "led")

@@ -1,6 +1,7 @@
 """Text operators against brute force, on small documents made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -216,6 +217,31 @@ def test_large_groups_of_unlike_texts_stay_apart_in_few_comparisons(spark, monke
     assert 0 < sum(compared) < 50 * len(texts)
 
 
+def test_a_large_group_of_edited_copies_is_joined_in_few_comparisons(spark, monkeypatch):
+    # Copies with edits, cuts and additions of their own or in common; many are too unlike the original to join it.
+    original, texts, compared = prose(80, 160), {}, []
+    for i in range(700):
+        r, words = random.Random(i), list(original)
+        for at in r.sample(range(5, 155), r.choice((0, 1, 2, 2, 3, 3, 4, 5))):
+            words[at] = f"edit{r.randrange(3) if i % 5 == 0 else i}at{at}"
+        if i % 9 == 0:
+            words = words[: r.randint(110, 160)]
+        if i % 7 == 0:
+            words += prose(90 + i % 3, 40)[: r.randint(10, 40)]
+        texts[i] = " ".join(words)
+    linked = neardups.linked_pairs
+    monkeypatch.setattr(neardups, "linked_pairs", lambda pairs, *a: compared.append(pairs.count()) or linked(pairs, *a))
+    classes = neardups.duplicate_classes(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts.items()}
+    roots = {i: i for i in texts}
+    for a, b in itertools.combinations(texts, 2):
+        if roots[a] != roots[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((roots[a], roots[b]))
+            roots = {i: low if root == high else root for i, root in roots.items()}
+    assert {r["doc_id"]: r["class_id"] for r in classes} == roots
+    assert len(set(roots.values())) > 50 and compared[-1] < 5 * len(texts)
+
+
 def test_verdicts_hardly_change_as_a_group_grows(spark):
     # A rare language with long words beside a common one with short words.
     short = [(i, " ".join(prose(i, 60 + i % 50)), "en", "web") for i in range(400)]
